@@ -441,3 +441,41 @@ def price_quartiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean.groupBy("symbol").agg(F.count("price").alias("n"), q.alias("q")).select(
         "symbol", "n", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
         F.col("q")[2].alias("q75"))
+
+
+# ---------------------------------------------------------------- merges
+
+MERGE_CUTOFF = "2024-07-01T00:00:00Z"
+
+
+def utc_month(ts: str) -> "F.Column":
+    """Calendar month (UTC) of an instant column, as 'yyyy-MM'."""
+    wall = F.convert_timezone(None, F.lit("UTC"), F.col(ts).cast("timestamp_ntz"))
+    return F.date_format(wall, "yyyy-MM")
+
+
+def quotes_upsert_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the clean table from rows received before the cutoff, then merge
+    the later rows month by month of arrival (one month twice, as after a failed
+    commit).  Each batch's unusable rows go to a quarantine table."""
+    from ..operators.upsert import KeyedTable, write_batch_side_output
+    from ..session import scratch_dir
+    from ..sources.quotes import CLEAN_COLUMNS, QUOTES_SCHEMA, usable_price
+    root = scratch_dir(spark, "quotes-merge")
+    tbl = KeyedTable(spark, f"{root}/clean", ["symbol", "ts"],
+                     ["received_at", F.coalesce(usable_price(F.col("price")), F.lit(-1.0))],
+                     QUOTES_SCHEMA, buckets=32)
+    raw = quotes(spark, base_dir)
+    cutoff = F.lit(MERGE_CUTOFF).cast("timestamp")
+    initial = raw.where(F.col("received_at") < cutoff)
+    tbl.merge(clean_quotes(initial), ["initial"])
+    write_batch_side_output(quarantine_quotes(initial), f"{root}/quarantine", "initial")
+    later = raw.where(F.col("received_at") >= cutoff).withColumn("_m", utc_month("received_at"))
+    months = [r[0] for r in later.select("_m").distinct().orderBy("_m").collect()]
+    for i, m in enumerate(months):
+        batch = later.where(F.col("_m") == m).select(*CLEAN_COLUMNS)
+        tbl.merge(clean_quotes(batch), [m])
+        write_batch_side_output(quarantine_quotes(batch), f"{root}/quarantine", m)
+        if i == len(months) // 2:
+            tbl.merge(clean_quotes(batch), [m], force=True)
+    return tbl.read()

@@ -50,3 +50,9 @@ def test_small_blocks_match_whole_series(spark, odd, monkeypatch, name, sql, key
     got = getattr(prices, name)(spark, odd)
     want = duck(sql, odd, ["quotes"])
     assert assert_same(got, want, key, rel=1e-9, abs_=1e-9) > 0
+
+
+def test_upsert_merge_equals_clean_load(spark, odd):
+    got = prices.quotes_upsert_merge(spark, odd)
+    want = duck(prices_sql.QUOTES_CLEAN_LOAD_SQL, odd, ["quotes"])
+    assert assert_same(got, want, ["symbol", "ts"]) > 0
