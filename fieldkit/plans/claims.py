@@ -71,3 +71,34 @@ def claims_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     modified_at, then path) and, within a file, the last record."""
     acc = C.accepted_claims(parsed_claims(spark, base_dir)).where(F.col("claim_id").isNotNull())
     return C.latest_per_claim(acc)
+
+
+def claims_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge claims files into a table keyed by claim id in modified_at order,
+    over two runs: the second run finds the first run's files in the ledger and
+    skips them.  Quarantined records are written per file."""
+    from pyspark.sql import types as T
+    from ..operators.upsert import KeyedTable, write_batch_side_output
+    from ..session import scratch_dir
+    root = scratch_dir(spark, "claims-merge")
+    schema = T.StructType([T.StructField("path", T.StringType()),
+                           T.StructField("modified_at", T.TimestampType()),
+                           T.StructField("record_no", T.LongType())]
+                          + list(C.CLAIM_SCHEMA.fields))
+    tbl = KeyedTable(spark, f"{root}/claims", ["claim_id"], ["modified_at", "path", "record_no"],
+                     schema, buckets=16)
+    files = C.read_claim_files(spark, table(base_dir, "claim_files"))
+    order = [(r.path, r.modified_at) for r in files.select("path", "modified_at")
+             .orderBy("modified_at", "path").collect()]
+    half = len(order) // 2
+    for run in (order[:half], order, order):
+        done = tbl.applied()
+        todo = [p for p, _ in run if p not in done]
+        if not todo:
+            continue
+        parsed = C.parse_claims(files.where(F.col("path").isin(todo)))
+        acc = C.accepted_claims(parsed).where(F.col("claim_id").isNotNull())
+        tbl.merge(acc.select(*[f.name for f in schema.fields]), todo)
+        write_batch_side_output(C.quarantined_claims(parsed), f"{root}/quarantine",
+                                f"run-{len(done)}")
+    return tbl.read().select("path", *C.CLAIM_COLUMNS)

@@ -83,13 +83,15 @@ def split_records(files: DataFrame) -> DataFrame:
         return F.transform(F.regexp_extract_all(F.concat(F.lit(","), rec), F.lit(FIELD_PATTERN), 1),
                            _unquote)
 
+    # Fields are cut inside the per-file array, before the explode, so that later
+    # filters on the typed columns never re-run the regular expressions.
+    body = F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0)))
     per_file = per_file.select("path", "modified_at", fields(F.col("_records")[0]).alias("header"),
-                               F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0)))
-                               .alias("_body"))
+                               F.transform(body, fields).alias("_body"))
     out = per_file.select("path", "modified_at", "header",
-                          F.posexplode("_body").alias("_pos", "_rec"))
+                          F.posexplode("_body").alias("_pos", "fields"))
     return out.select("path", "modified_at", (F.col("_pos") + 1).cast("long").alias("record_no"),
-                      "header", fields(F.col("_rec")).alias("fields"))
+                      "header", "fields")
 
 
 def _typed(raw: Column, dtype: T.DataType) -> Column:
