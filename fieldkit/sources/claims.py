@@ -73,7 +73,9 @@ def _unquote(field: Column) -> Column:
 
 def split_records(files: DataFrame) -> DataFrame:
     """One row per non-blank record: path, modified_at, record_no (from 1, header
-    excluded), header (array) and fields (array, unquoted)."""
+    excluded), the header's field count, the record's fields (unquoted) and
+    ``_raw``, the record's value for each claim column in declared order (null
+    when absent or a missing-value token)."""
     text = F.regexp_replace(F.col("content"), "^\ufeff", "")
     records = F.filter(F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 1),
                        lambda r: r != F.lit(""))
@@ -83,15 +85,24 @@ def split_records(files: DataFrame) -> DataFrame:
         return F.transform(F.regexp_extract_all(F.concat(F.lit(","), rec), F.lit(FIELD_PATTERN), 1),
                            _unquote)
 
-    # Fields are cut inside the per-file array, before the explode, so that later
-    # filters on the typed columns never re-run the regular expressions.
+    # Fields are cut inside the per-file array, before the explode, and header
+    # positions are looked up once per file; the explode is a barrier, so later
+    # filters on typed columns never re-run the regular expressions.
     body = F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0)))
-    per_file = per_file.select("path", "modified_at", fields(F.col("_records")[0]).alias("header"),
-                               F.transform(body, fields).alias("_body"))
-    out = per_file.select("path", "modified_at", "header",
+    header = fields(F.col("_records")[0])
+    names = F.array(*[F.lit(c) for c in CLAIM_COLUMNS])
+    per_file = per_file.select(
+        "path", "modified_at", F.size(header).alias("_n_header"),
+        F.transform(names, lambda c: F.array_position(header, c)).alias("_where"),
+        F.transform(body, fields).alias("_body"))
+    out = per_file.select("path", "modified_at", "_n_header", "_where",
                           F.posexplode("_body").alias("_pos", "fields"))
+    tokens = F.array(*[F.lit(t) for t in MISSING_TOKENS])
+    raw = F.transform(F.col("_where"), lambda i: F.when(
+        (i > 0) & (i <= F.size("fields")), F.element_at(F.col("fields"), i.cast("int"))))
+    raw = F.transform(raw, lambda v: F.when(~F.array_contains(tokens, v), v))
     return out.select("path", "modified_at", (F.col("_pos") + 1).cast("long").alias("record_no"),
-                      "header", "fields")
+                      "_n_header", "fields", raw.alias("_raw"))
 
 
 def _typed(raw: Column, dtype: T.DataType) -> Column:
@@ -109,22 +120,19 @@ def parse_claims(files: DataFrame) -> DataFrame:
     value does not convert to its column's type; missing-value tokens become
     null and '?' is kept as a value."""
     recs = split_records(files)
-    cols, raws, checks = {}, {}, []
-    for f in CLAIM_SCHEMA.fields:
-        idx = F.array_position(F.col("header"), f.name)
-        raw = F.when((idx > 0) & (idx <= F.size("fields")), F.element_at("fields", idx.cast("int")))
-        raw = F.when(~raw.isin(*MISSING_TOKENS), raw)
-        raws[f.name] = raw
-    recs = recs.withColumns({f"_raw_{k}": v for k, v in raws.items()})
-    for f in CLAIM_SCHEMA.fields:
-        raw = F.col(f"_raw_{f.name}")
-        val = _typed(raw, f.dataType)
-        cols[f.name] = val
-        checks.append(F.when(raw.isNotNull() & val.isNull(), F.lit(f"bad {f.name}")))
-    too_many = F.when(F.size("fields") > F.size("header"), F.lit("too many fields"))
-    reason = F.coalesce(too_many, *checks)
-    recs = recs.withColumns(cols).withColumn("_reason", reason)
-    return recs.select("path", "modified_at", "record_no", *CLAIM_COLUMNS, "_reason", "fields")
+    cols = {f.name: _typed(F.col("_raw")[k], f.dataType)
+            for k, f in enumerate(CLAIM_SCHEMA.fields)}
+    bad = [F.when(F.col("_raw")[k].isNotNull() & cols[f.name].isNull(), F.lit(f"bad {f.name}"))
+           for k, f in enumerate(CLAIM_SCHEMA.fields)
+           if not isinstance(f.dataType, T.StringType)]
+    too_many = F.when(F.size("fields") > F.col("_n_header"), F.lit("too many fields"))
+    typed = F.struct(*[v.alias(n) for n, v in cols.items()],
+                     F.coalesce(too_many, *bad).alias("_reason"))
+    # A one-element inline is a barrier for filter push-down: the typed values
+    # are computed once per record, however often later filters use them.
+    return recs.select("path", "modified_at", "record_no", "fields",
+                       F.inline(F.array(typed))).select(
+        "path", "modified_at", "record_no", *CLAIM_COLUMNS, "_reason", "fields")
 
 
 def accepted_claims(parsed: DataFrame) -> DataFrame:
