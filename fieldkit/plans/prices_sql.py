@@ -195,3 +195,36 @@ SELECT symbol,
            / nullif(count_if(signal <> 0), 0), 0.0) AS direction_accuracy
 FROM ma_sig GROUP BY symbol
 """
+
+# The latest usable forecast per (symbol, ts, model).
+_LATEST_FORECASTS_CTE = """
+fc AS (
+  SELECT symbol, ts, model, p AS predicted FROM (
+    SELECT symbol, ts, model, CASE WHEN isnan(predicted) THEN NULL ELSE predicted END AS p,
+           row_number() OVER (PARTITION BY symbol, ts, model
+             ORDER BY issued_at DESC, CASE WHEN isnan(predicted) THEN NULL ELSE predicted END
+             DESC NULLS LAST) AS pick
+    FROM forecasts) AS f
+  WHERE pick = 1 AND p IS NOT NULL
+)"""
+
+# Forecasts paired with the clean price of the same bar.
+ALIGN_SERIES_SQL = f"""
+WITH {CLEAN_SERIES_CTE}, {_LATEST_FORECASTS_CTE}
+SELECT fc.symbol, fc.model, fc.ts, clean.price AS actual, fc.predicted
+FROM fc JOIN clean ON fc.symbol = clean.symbol AND fc.ts = clean.ts
+"""
+
+# Forecast error per symbol and model; null metrics when any actual is missing.
+FORECAST_EVALUATION_SQL = f"""
+WITH {CLEAN_SERIES_CTE}, {_LATEST_FORECASTS_CTE},
+pairs AS (SELECT fc.symbol, fc.model, clean.price AS actual, fc.predicted
+          FROM fc JOIN clean ON fc.symbol = clean.symbol AND fc.ts = clean.ts)
+SELECT symbol, model,
+  CASE WHEN count_if(actual IS NULL) = 0 THEN avg(abs(actual - predicted)) END AS mae,
+  CASE WHEN count_if(actual IS NULL) = 0 THEN sqrt(avg((actual - predicted) * (actual - predicted))) END AS rmse,
+  CASE WHEN count_if(actual IS NULL) = 0
+       THEN 100 * avg(CASE WHEN actual <> 0 THEN abs((actual - predicted) / actual) END) END AS mape,
+  CAST(count(*) AS BIGINT) AS sample_size
+FROM pairs GROUP BY symbol, model
+"""

@@ -24,6 +24,8 @@ CASES = [
     ("root_mean_squared_error", prices_sql.ROOT_MEAN_SQUARED_ERROR_SQL, ["symbol"]),
     ("mean_absolute_percentage_error", prices_sql.MEAN_ABSOLUTE_PERCENTAGE_ERROR_SQL, ["symbol"]),
     ("direction_accuracy", prices_sql.DIRECTION_ACCURACY_SQL, ["symbol"]),
+    ("align_series", prices_sql.ALIGN_SERIES_SQL, ["symbol", "model", "ts"]),
+    ("forecast_evaluation", prices_sql.FORECAST_EVALUATION_SQL, ["symbol", "model"]),
 ]
 
 
@@ -32,13 +34,14 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, sql, key):
     base = request.getfixturevalue(which)
     got = getattr(prices, name)(spark, base)
-    want = duck(sql, base, ["quotes"])
+    want = duck(sql, base, ["quotes", "forecasts"])
     n = assert_same(got, want, key, rel=1e-9, abs_=1e-9)
     assert n > 0
 
 
-SMALL_BLOCK_CASES = [c for c in CASES if c[0] not in ("quotes_quarantine", "quotes_null_counts",
-                                                      "quotes_clean_load")]
+SMALL_BLOCK_CASES = [c for c in CASES if c[0] not in (
+    "quotes_quarantine", "quotes_null_counts", "quotes_clean_load", "align_series",
+    "forecast_evaluation")]
 
 
 @pytest.mark.parametrize("name,sql,key", SMALL_BLOCK_CASES, ids=[c[0] for c in SMALL_BLOCK_CASES])
