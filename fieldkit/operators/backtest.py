@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from .indicators import PRICE, IndicatorPlan, indicator_frame
 from .series import (BLOCK, RN, SeriesSpec, block_window, carry_last, carry_product,
                      core_rows, running)
-from .strategies import Strategy
+from .strategies import MovingAverageCrossover, Strategy, crossover_signals
 
 
 def signal_frame(clean: DataFrame, spec: SeriesSpec, strategies: dict[str, Strategy],
@@ -26,8 +26,13 @@ def signal_frame(clean: DataFrame, spec: SeriesSpec, strategies: dict[str, Strat
         s.needs(plan)
     spec = plan.spec_for(spec)
     df = indicator_frame(clean, spec, plan)
+    crossovers = {n: s for n, s in strategies.items() if isinstance(s, MovingAverageCrossover)}
+    if crossovers:
+        # All crossovers in two projections, however many window pairs there are.
+        df = crossover_signals(df, spec, {n: s.indicator_columns() for n, s in crossovers.items()})
     for name, s in strategies.items():
-        df = s.add_signal(df, spec, name)
+        if name not in crossovers:
+            df = s.add_signal(df, spec, name)
     return df, spec
 
 

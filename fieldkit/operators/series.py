@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import bounded_broadcast, materialize
+from ..session import materialize
 
 RN = "rn"
 BLOCK = "_blk"
@@ -59,8 +59,7 @@ def number_rows(df: DataFrame, spec: SeriesSpec = SeriesSpec(),
     ranged = df if partitioned else df.repartitionByRange(k, *order)
     ordered = materialize(
         ranged.sortWithinPartitions(k, *order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
+        .withColumn("_mid", F.monotonically_increasing_id()), "numbered")
     # monotonically_increasing_id holds the partition index above bit 33 and
     # the record's place within its partition below it.
     ordered = ordered.withColumns({
@@ -72,8 +71,9 @@ def number_rows(df: DataFrame, spec: SeriesSpec = SeriesSpec(),
     before = Window.partitionBy(k).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1)
     runs = runs.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    out = ordered.join(bounded_broadcast(runs.select(k, "_pid", "_first", "_off")),
-                       [k, "_pid"])
+    # The run table holds at most one row per (key, partition); adaptive
+    # execution broadcasts it when its measured size is under the threshold.
+    out = ordered.join(runs.select(k, "_pid", "_first", "_off"), [k, "_pid"])
     return out.withColumn(
         RN, (F.col("_off") + F.col("_loc") - F.col("_first") + 1).cast("long")
     ).drop("_mid", "_pid", "_loc", "_first", "_off")

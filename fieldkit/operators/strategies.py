@@ -57,6 +57,18 @@ def crossover_signal(df: DataFrame, spec: SeriesSpec, short: Column, long: Colum
     ).drop(up)
 
 
+def crossover_signals(df: DataFrame, spec: SeriesSpec,
+                      pairs: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """``crossover_signal`` for many (short, long) pairs at once."""
+    w = block_window(spec)
+    ups = {f"_up_{n}": F.when(s - l > F.lit(CROSS_TOLERANCE) * F.abs(l), 1).otherwise(0)
+           for n, (s, l) in pairs.items()}
+    df = df.withColumns(ups)
+    sigs = {n: F.coalesce(F.col(f"_up_{n}") - F.lag(f"_up_{n}").over(w), F.lit(0)).cast("int")
+            for n in pairs}
+    return df.withColumns(sigs).drop(*ups)
+
+
 def zone_entry_signal(df: DataFrame, spec: SeriesSpec, rsi: Column, oversold: float,
                       overbought: float, out: str) -> DataFrame:
     """+1 on entering the oversold zone, -1 on entering the overbought zone."""
@@ -94,9 +106,13 @@ class MovingAverageCrossover:
     def needs(self, plan: IndicatorPlan) -> None:
         (plan.ema if self.use_ema else plan.sma).update({self.short_window, self.long_window})
 
-    def add_signal(self, df, spec, out):
+    def indicator_columns(self) -> tuple[Column, Column]:
         s, l = self._cols()
-        return crossover_signal(df, spec, F.col(s), F.col(l), out)
+        return F.col(s), F.col(l)
+
+    def add_signal(self, df, spec, out):
+        s, l = self.indicator_columns()
+        return crossover_signal(df, spec, s, l, out)
 
     def indicators(self):
         s, l = self._cols()
@@ -289,6 +305,7 @@ class PandasStrategy:
 __all__ = [
     "ALGORITHM_LABELS", "BEST_LABELS", "COMPARISON_LABELS", "CORE", "DEFAULT_STRATEGIES",
     "HybridStrategy", "MATRIX_PREFIXES", "MovingAverageCrossover", "PandasStrategy",
-    "RSIStrategy", "SeriesStrategy", "Strategy", "crossover_signal", "make_strategy",
+    "RSIStrategy", "SeriesStrategy", "Strategy", "crossover_signal", "crossover_signals",
+    "make_strategy",
     "parameter_map", "settings_map", "zone_entry_signal",
 ]
