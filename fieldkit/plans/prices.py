@@ -370,6 +370,11 @@ def strategy_configs(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(table(base_dir, "strategy_configs"))
 
 
+def rejected_configs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enabled configs that cannot run, with the reason; they produce no rows."""
+    return configs.rejected_configs(strategy_configs(spark, base_dir))
+
+
 def strategy_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
     return configs.parameters_table(strategy_configs(spark, base_dir))
 
