@@ -1,27 +1,56 @@
-"""A parquet table with one row per key, kept current by merging batches.
-
-Rows carry an ordering (``newer``): a merge keeps, per key, the row that is
-greatest by it, so merging is idempotent and order-free -- re-applying a batch,
-or applying batches in one run or many, gives the same table.
-
-The table is hash-bucketed on its key.  A merge reads and rewrites only the
-buckets its batch touches (dynamic partition overwrite), so its cost follows the
-batch, not the table.  A ledger records applied batch ids so a restarted run
-skips what is done; a batch whose ledger entry was lost is simply applied again.
+"""Tables kept current by batches, without ever deleting a file.
+
+``KeyedTable`` holds one row per key.  Rows carry an ordering (``newer``); a
+merge keeps, per key, the row greatest by it, so merging is idempotent and
+order-free: re-applying a batch, or applying batches in one run or many, gives
+the same table.  The table is hash-bucketed on its key and a merge rewrites only
+the buckets its batch touches, into a fresh version folder; a commit log records
+which folder is current for each bucket and which batch ids are applied.  A crash
+before the log entry leaves an unreferenced folder and the batch simply runs
+again.
+
+``write_batch_output`` / ``read_batch_outputs`` keep per-batch outputs (side
+tables, streamed rows) the same way: each attempt writes a fresh folder, and
+readers take one completed attempt per batch, so a replayed batch never doubles
+its rows.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import materialize
-
 BUCKET = "_bucket"
 
+LOG_SCHEMA = T.StructType([
+    T.StructField("commit_id", T.StringType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("buckets", T.ArrayType(T.IntegerType())),
+    T.StructField("folder", T.StringType()),
+    T.StructField("batch_ids", T.ArrayType(T.StringType())),
+])
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, key: list[str],
@@ -34,39 +63,38 @@ class KeyedTable:
         self.buckets = buckets
 
     @property
-    def data_path(self) -> str:
-        return f"{self.path}/data"
-
-    @property
-    def ledger_path(self) -> str:
-        return f"{self.path}/ledger"
+    def log_path(self) -> str:
+        return f"{self.path}/_log"
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath)
+    def _log(self) -> list:
+        if not path_exists(self.spark, self.log_path):
+            return []
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
 
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        """The table, or only the given buckets (read by partition pruning)."""
-        if not self._exists(self.data_path):
-            return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(
-            T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-        ).parquet(self.data_path)
-        if buckets is not None:
-            df = df.where(F.col(BUCKET).isin(buckets))
-        return df.drop(BUCKET)
+    def _current(self, log: list) -> dict[int, str]:
+        """Bucket -> folder holding its current rows."""
+        cur: dict[int, tuple[int, str]] = {}
+        for entry in log:
+            for b in entry.buckets:
+                if b not in cur or entry.seq > cur[b][0]:
+                    cur[b] = (entry.seq, entry.folder)
+        return {b: folder for b, (_, folder) in cur.items()}
 
     def applied(self) -> set[str]:
-        """Ids of batches recorded in the ledger."""
-        if not self._exists(self.ledger_path):
-            return set()
-        return {r.batch_id for r in self.spark.read.parquet(self.ledger_path)
-                .select("batch_id").distinct().collect()}
+        """Ids of batches recorded as merged."""
+        return {b for e in self._log() for b in (e.batch_ids or [])}
+
+    def read(self, buckets: list[int] | None = None, log: list | None = None) -> DataFrame:
+        """The table, or only the given buckets."""
+        current = self._current(self._log() if log is None else log)
+        wanted = sorted(current if buckets is None else set(buckets) & set(current))
+        if not wanted:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self.path}/{current[b]}/{BUCKET}={b}" for b in wanted]
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _reduce(self, df: DataFrame) -> DataFrame:
         cols = [f.name for f in self.schema.fields]
@@ -78,31 +106,49 @@ class KeyedTable:
     def merge(self, batch: DataFrame, batch_ids: list[str] | None = None,
               force: bool = False) -> bool:
         """Merge ``batch`` (rows in the table's schema).  Returns False when every
-        id in ``batch_ids`` is already in the ledger (unless ``force``)."""
-        if batch_ids and not force and set(batch_ids) <= self.applied():
+        id in ``batch_ids`` is already merged (unless ``force``)."""
+        log = self._log()
+        done = {b for e in log for b in (e.batch_ids or [])}
+        if batch_ids and not force and set(batch_ids) <= done:
             return False
         cols = [f.name for f in self.schema.fields]
         updates = self._reduce(batch.select(*cols)).withColumn(BUCKET, self._bucket())
-        touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
+        touched = sorted(r[0] for r in updates.select(BUCKET).distinct().collect())
+        folder = f"v-{uuid.uuid4().hex}"
         if touched:
-            current = self.read(touched)
-            merged = self._reduce(current.unionByName(updates.drop(BUCKET)))
-            merged = materialize(merged.withColumn(BUCKET, self._bucket()))
-            (merged.repartition(BUCKET).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET).parquet(self.data_path))
-        if batch_ids:
-            self.spark.createDataFrame([(b,) for b in batch_ids], "batch_id string") \
-                .write.mode("append").parquet(self.ledger_path)
+            current = self.read(touched, log).withColumn(BUCKET, self._bucket())
+            merged = self._reduce(current.unionByName(updates)).withColumn(BUCKET, self._bucket())
+            (merged.repartition(BUCKET).write.mode("errorifexists")
+             .partitionBy(BUCKET).parquet(f"{self.path}/{folder}"))
+        seq = max((e.seq for e in log), default=0) + 1
+        entry = [(uuid.uuid4().hex, seq, touched, folder, list(batch_ids or []))]
+        self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.log_path)
         return True
 
 
-def write_batch_side_output(df: DataFrame, path: str, batch_id: str) -> None:
-    """Write a batch's side output (such as its quarantined rows) under its own
-    batch partition, replacing an earlier attempt of the same batch."""
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-
+def write_batch_output(df: DataFrame, path: str, batch_id: str) -> None:
+    """Write one batch's rows as a fresh attempt folder of ``path``."""
+    target = f"{path.rstrip('/')}/batch_id={batch_id}/attempt-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(target)
+
+
+def read_batch_outputs(spark: SparkSession, path: str, schema: T.StructType | None = None
+                       ) -> DataFrame:
+    """Every batch's rows once: one completed attempt per batch (the first by
+    name), so replayed batches are not counted twice."""
+    chosen = []
+    for d in sorted(list_dirs(spark, path)):
+        if not d.startswith("batch_id="):
+            continue
+        attempts = sorted(a for a in list_dirs(spark, f"{path}/{d}")
+                          if path_exists(spark, f"{path}/{d}/{a}/_SUCCESS"))
+        if attempts:
+            chosen.append(f"{path}/{d}/{attempts[0]}")
+    if not chosen:
+        if schema is None:
+            raise ValueError(f"no completed batches under {path}")
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*chosen)
 
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)

@@ -78,7 +78,7 @@ def claims_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     over two runs: the second run finds the first run's files in the ledger and
     skips them.  Quarantined records are written per file."""
     from pyspark.sql import types as T
-    from ..operators.upsert import KeyedTable, write_batch_side_output
+    from ..operators.upsert import KeyedTable, write_batch_output
     from ..session import scratch_dir
     root = scratch_dir(spark, "claims-merge")
     schema = T.StructType([T.StructField("path", T.StringType()),
@@ -99,6 +99,6 @@ def claims_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
         parsed = C.parse_claims(files.where(F.col("path").isin(todo)))
         acc = C.accepted_claims(parsed).where(F.col("claim_id").isNotNull())
         tbl.merge(acc.select(*[f.name for f in schema.fields]), todo)
-        write_batch_side_output(C.quarantined_claims(parsed), f"{root}/quarantine",
+        write_batch_output(C.quarantined_claims(parsed), f"{root}/quarantine",
                                 f"run-{len(done)}")
     return tbl.read().select("path", *C.CLAIM_COLUMNS)

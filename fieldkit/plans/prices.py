@@ -463,7 +463,7 @@ def quotes_upsert_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the clean table from rows received before the cutoff, then merge
     the later rows month by month of arrival (one month twice, as after a failed
     commit).  Each batch's unusable rows go to a quarantine table."""
-    from ..operators.upsert import KeyedTable, write_batch_side_output
+    from ..operators.upsert import KeyedTable, write_batch_output
     from ..session import scratch_dir
     from ..sources.quotes import CLEAN_COLUMNS, QUOTES_SCHEMA, usable_price
     root = scratch_dir(spark, "quotes-merge")
@@ -474,13 +474,13 @@ def quotes_upsert_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     cutoff = F.lit(MERGE_CUTOFF).cast("timestamp")
     initial = raw.where(F.col("received_at") < cutoff)
     tbl.merge(clean_quotes(initial), ["initial"])
-    write_batch_side_output(quarantine_quotes(initial), f"{root}/quarantine", "initial")
+    write_batch_output(quarantine_quotes(initial), f"{root}/quarantine", "initial")
     later = raw.where(F.col("received_at") >= cutoff).withColumn("_m", utc_month("received_at"))
     months = [r[0] for r in later.select("_m").distinct().orderBy("_m").collect()]
     for i, m in enumerate(months):
         batch = later.where(F.col("_m") == m).select(*CLEAN_COLUMNS)
         tbl.merge(clean_quotes(batch), [m])
-        write_batch_side_output(quarantine_quotes(batch), f"{root}/quarantine", m)
+        write_batch_output(quarantine_quotes(batch), f"{root}/quarantine", m)
         if i == len(months) // 2:
             tbl.merge(clean_quotes(batch), [m], force=True)
     return tbl.read()

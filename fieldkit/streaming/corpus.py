@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import word_count
-from ..operators.upsert import write_batch_side_output
+from ..operators.upsert import write_batch_output
 from ..plans.corpus import CORPUS_COLUMNS, ingest_status
 from ..sources import forum, web
 from .runner import run_available
@@ -35,15 +35,15 @@ def run_corpus_streams(spark: SparkSession, pages_landing: str, listings_landing
     def pages_batch(batch: DataFrame, batch_id: int) -> None:
         rows = web.html_rows(batch).select(*CORPUS_COLUMNS).withColumn(
             "word_count", word_count(F.col("text")))
-        write_batch_side_output(rows, f"{root}/corpus", f"pages-{batch_id}")
-        write_batch_side_output(ingest_status(batch, empty_listings), f"{root}/status",
+        write_batch_output(rows, f"{root}/corpus", f"pages-{batch_id}")
+        write_batch_output(ingest_status(batch, empty_listings), f"{root}/status",
                                 f"pages-{batch_id}")
 
     def listings_batch(batch: DataFrame, batch_id: int) -> None:
         rows = forum.flatten_listings(batch).select(*CORPUS_COLUMNS).withColumn(
             "word_count", word_count(F.col("text")))
-        write_batch_side_output(rows, f"{root}/corpus", f"forum-{batch_id}")
-        write_batch_side_output(ingest_status(empty_pages, batch), f"{root}/status",
+        write_batch_output(rows, f"{root}/corpus", f"forum-{batch_id}")
+        write_batch_output(ingest_status(empty_pages, batch), f"{root}/status",
                                 f"forum-{batch_id}")
 
     pages = spark.readStream.schema(PAGES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(pages_landing)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.upsert import write_batch_side_output
+from ..operators.upsert import read_batch_outputs, write_batch_output
 from ..sources import claims as C
 from ..sources import documents as D
 from .runner import run_available
@@ -44,13 +44,14 @@ def run_claims_stream(spark: SparkSession, landing: str, root: str) -> None:
                              F.col("modificationTime").alias("modified_at"),
                              F.col("content").cast("string").alias("content"))
         parsed = C.parse_claims(files)
-        write_batch_side_output(C.claims_table(parsed), f"{root}/claims", f"b{batch_id}")
-        write_batch_side_output(C.quarantined_claims(parsed), f"{root}/quarantine", f"b{batch_id}")
+        write_batch_output(C.claims_table(parsed), f"{root}/claims", f"b{batch_id}")
+        write_batch_output(C.quarantined_claims(parsed), f"{root}/quarantine", f"b{batch_id}")
     run_available(binary_file_stream(spark, landing), handle, f"{root}/_progress")
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("batch_id")
+    """Every batch's rows of a streamed output, each batch once."""
+    return read_batch_outputs(spark, path)
 
 
 def run_document_stream(spark: SparkSession, landing: str, fragments: DataFrame,
@@ -64,7 +65,6 @@ def run_document_stream(spark: SparkSession, landing: str, fragments: DataFrame,
                              F.col("modificationTime").alias("modified_at"), "content")
         docs = D.with_ocr_fallback(D.document_texts(files), fragments)
         docs = docs.select("path", "txt_path", "n_pages", "needs_ocr", "text", "error")
-        write_batch_side_output(docs, f"{root}/documents", f"b{batch_id}")
-        D.write_text_files(spark.read.parquet(f"{root}/documents")
-                           .where(F.col("batch_id") == f"b{batch_id}"), text_root).count()
+        write_batch_output(docs, f"{root}/documents", f"b{batch_id}")
+        D.write_text_files(docs, text_root).count()
     run_available(binary_file_stream(spark, landing), handle, f"{root}/_progress")

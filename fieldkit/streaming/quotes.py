@@ -13,7 +13,7 @@ from ..operators.backtest import signal_frame
 from ..operators.indicators import sma_col
 from ..operators.series import SeriesSpec, core_rows, number_rows
 from ..operators.strategies import MovingAverageCrossover
-from ..operators.upsert import KeyedTable, write_batch_side_output
+from ..operators.upsert import KeyedTable, write_batch_output
 from ..sources.quotes import (CLEAN_COLUMNS, QUOTES_SCHEMA, clean_quotes, quarantine_quotes,
                               usable_price)
 from .runner import run_available
@@ -45,7 +45,7 @@ def feed_stream(spark: SparkSession, landing: str) -> DataFrame:
 def _merge_batch(spark, root, batch: DataFrame, batch_id: int) -> DataFrame:
     rows = batch.select(*CLEAN_COLUMNS)
     clean_table(spark, root).merge(clean_quotes(rows), [f"b{batch_id}"], force=True)
-    write_batch_side_output(quarantine_quotes(rows), f"{root}/quarantine", f"b{batch_id}")
+    write_batch_output(quarantine_quotes(rows), f"{root}/quarantine", f"b{batch_id}")
     return rows
 
 
