@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .indicators import PRICE, IndicatorPlan, indicator_frame
 from .series import (BLOCK, RN, SeriesSpec, block_window, carry_last, carry_product,
                      core_rows, running)
@@ -52,6 +53,9 @@ def with_returns(df: DataFrame, spec: SeriesSpec, signals: list[str]) -> DataFra
     for s in signals:
         lags[f"_pls_{s}"] = F.lag(f"_ls_{s}").over(w)
     df = df.withColumns(lags)
+    # Write the window stage once: the per-block carry table is then a narrow
+    # scan of it, instead of a second run of the windows and their shuffle.
+    df = materialize(df, "series-stage")
     carries = {"_cf": F.col(PRICE)}
     for s, st in state.items():
         carries[f"_cs_{s}"] = st

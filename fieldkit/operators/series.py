@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import bounded_broadcast, materialize
 
 RN = "rn"
 BLOCK = "_blk"
@@ -123,9 +123,9 @@ def core_rows(df: DataFrame) -> DataFrame:
 
 
 def _carry_join(df: DataFrame, spec: SeriesSpec, summary: DataFrame) -> DataFrame:
-    # The big side is already hash-partitioned on (key, block) by the windows,
-    # so only the small block table moves.
-    return df.join(summary, [spec.key, BLOCK], "left")
+    # One row per block: broadcast after checking its row count, so the series
+    # rows never move for the carry.
+    return df.join(bounded_broadcast(summary), [spec.key, BLOCK], "left")
 
 
 def carry_last(df: DataFrame, spec: SeriesSpec, values: dict[str, Column]) -> DataFrame:
