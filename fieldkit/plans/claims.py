@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import profiling
+from ..session import materialize
 from ..sources import claims as C
 from ._io import table
 
@@ -45,8 +46,9 @@ def columns_with_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _describe(spark, base_dir, approx):
-    claims = claims_csv_load(spark, base_dir)
-    values = profiling.long_values(claims, NUMERIC_PROFILE)
+    claims = claims_csv_load(spark, base_dir).select(*NUMERIC_PROFILE)
+    # Parse once: the summary and the quartile ranking both read the values.
+    values = materialize(profiling.long_values(claims, NUMERIC_PROFILE), "claims-values")
     d = profiling.describe(values, ["column"], approx_accuracy=approx)
     names = spark.createDataFrame([(c,) for c in NUMERIC_PROFILE], "column string")
     return names.join(d, "column", "left").select(
