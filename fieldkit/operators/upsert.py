@@ -54,20 +54,30 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, key: list[str],
-                 newer: list[str | Column], schema: T.StructType, buckets: int = 64):
+                 newer: list[str | Column], schema: T.StructType, buckets: int = 64,
+                 bucket_by: list[Column] | None = None):
+        """``bucket_by`` (default: the key columns) decides which rows share a
+        bucket, e.g. (symbol, month) so that one symbol's recent months can be
+        read without the rest of the table."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.newer = newer
         self.schema = schema
         self.buckets = buckets
+        self.bucket_by = bucket_by
 
     @property
     def log_path(self) -> str:
         return f"{self.path}/_log"
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+        cols = self.bucket_by or [F.col(k) for k in self.key]
+        return F.pmod(F.xxhash64(*cols), F.lit(self.buckets)).cast("int")
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """Bucket ids of the given rows (which hold the bucketing columns)."""
+        return sorted(r[0] for r in rows.select(self._bucket().alias("b")).distinct().collect())
 
     def _log(self) -> list:
         if not path_exists(self.spark, self.log_path):

@@ -5,7 +5,7 @@ a watermarked aggregation, so state lives in the table rather than in memory."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,10 +25,29 @@ SIGNAL_SCHEMA = T.StructType([
 ])
 
 
+def _month():
+    """Calendar month of the bar time."""
+    return F.date_trunc("month", F.col("ts")).cast("timestamp_ntz")
+
+
+MONTHS_SCHEMA = T.StructType([
+    T.StructField("symbol", T.StringType()), T.StructField("month", T.TimestampNTZType()),
+    T.StructField("n", T.LongType()), T.StructField("version", T.LongType()),
+])
+
+
 def clean_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The clean price table, bucketed by (symbol, month of ts) so that a symbol's
+    months can be read on their own."""
     return KeyedTable(spark, f"{root}/clean", ["symbol", "ts"],
                       ["received_at", F.coalesce(usable_price(F.col("price")), F.lit(-1.0))],
-                      QUOTES_SCHEMA, buckets=32)
+                      QUOTES_SCHEMA, buckets=64, bucket_by=[F.col("symbol"), _month()])
+
+
+def months_table(spark: SparkSession, root: str) -> KeyedTable:
+    """Rows per (symbol, month) of the clean table: where a symbol's history lies."""
+    return KeyedTable(spark, f"{root}/months", ["symbol", "month"], ["version"], MONTHS_SCHEMA,
+                      buckets=16)
 
 
 def signal_table(spark: SparkSession, root: str) -> KeyedTable:
@@ -36,6 +55,13 @@ def signal_table(spark: SparkSession, root: str) -> KeyedTable:
                       buckets=32)
 
 
+def _read_months(clean: KeyedTable, pairs: DataFrame) -> DataFrame:
+    """Clean rows of the given (symbol, month) pairs, reading only their buckets."""
+    buckets = clean.buckets_of(pairs.withColumn("ts", F.col("month")))
+    rows = clean.read(buckets).withColumn("month", _month())
+    return rows.join(pairs.select("symbol", "month"), ["symbol", "month"], "left_semi").drop("month")
+
+
 def feed_stream(spark: SparkSession, landing: str) -> DataFrame:
     """Feed files in arrival order, one file per micro-batch."""
     return (spark.readStream.schema(QUOTES_SCHEMA).option("maxFilesPerTrigger", 1)
@@ -59,22 +85,45 @@ def run_clean_stream(spark: SparkSession, landing: str, root: str) -> None:
 
 def run_signal_stream(spark: SparkSession, landing: str, root: str, short: int = 20,
                       long: int = 50, block_rows: int = 1_000_000) -> None:
-    """Keep 20/50 SMA crossover signals current: each batch is merged into the
-    clean table, then the series of every symbol it touched is re-signalled (a
-    late row can change the next ``long`` rows) and merged into the signal table
-    under a newer version."""
+    """Keep SMA crossover signals current as feed files land.
+
+    A batch can only change signals from its earliest bar per symbol onward, and
+    a signal reads ``long`` earlier rows.  So each batch re-signals, per touched
+    symbol, the suffix from that bar plus just enough earlier months to hold
+    ``long + 1`` rows (found in the per-month row counts) -- never the whole
+    history -- and merges the suffix into the signal table under a newer version.
+    """
     spec = SeriesSpec("symbol", "ts", block_rows)
     strategy = MovingAverageCrossover(short, long)
+    history = long + 1
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = _merge_batch(spark, root, batch, batch_id)
-        touched = rows.select("symbol").distinct()
-        series = clean_table(spark, root).read().join(touched, "symbol", "left_semi")
+        clean = clean_table(spark, root)
+        months = months_table(spark, root)
+        # Refresh row counts of the months this batch touched.
+        touched_months = rows.select("symbol", _month().alias("month")).distinct()
+        counts = (_read_months(clean, touched_months).groupBy("symbol", _month().alias("month"))
+                  .agg(F.count(F.lit(1)).alias("n"))
+                  .withColumn("version", F.lit(batch_id).cast("long")))
+        months.merge(counts, [f"b{batch_id}"], force=True)
+        # Months to read: every month from the earliest changed one onward, and
+        # earlier months back until they hold enough history rows.
+        starts = rows.groupBy("symbol").agg(F.min("ts").alias("t_min"))
+        known = months.read().join(starts, "symbol").withColumn(
+            "m_min", F.date_trunc("month", F.col("t_min")).cast("timestamp_ntz"))
+        earlier = Window.partitionBy("symbol").orderBy(F.desc("month")).rowsBetween(
+            Window.unboundedPreceding, -1)
+        before = known.where(F.col("month") < F.col("m_min")).withColumn(
+            "_seen", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+        needed = (known.where(F.col("month") >= F.col("m_min")).select("symbol", "month")
+                  .unionByName(before.where(F.col("_seen") < history).select("symbol", "month")))
+        series = _read_months(clean, needed)
         df, _ = signal_frame(number_rows(series, spec), spec, {"signal": strategy})
-        out = core_rows(df).select(
-            "symbol", "ts", F.col(sma_col(short)).alias("short_ma"),
-            F.col(sma_col(long)).alias("long_ma"), "signal",
-            F.lit(batch_id).cast("long").alias("version"))
+        out = (core_rows(df).join(starts, "symbol").where(F.col("ts") >= F.col("t_min"))
+               .select("symbol", "ts", F.col(sma_col(short)).alias("short_ma"),
+                       F.col(sma_col(long)).alias("long_ma"), "signal",
+                       F.lit(batch_id).cast("long").alias("version")))
         signal_table(spark, root).merge(out, [f"b{batch_id}"], force=True)
 
     run_available(feed_stream(spark, landing), handle, f"{root}/_progress_signals")
