@@ -58,7 +58,10 @@ def exact_quantiles(values: DataFrame, keys: list[str], probs=QUARTILES,
     k = "_qkey"
     keyed = values.select(*keys, value).withColumn(
         k, F.to_json(F.struct(*[F.col(c) for c in keys])) if len(keys) != 1 else F.col(keys[0]).cast("string"))
-    ranked = number_rows(keyed, SeriesSpec(k, value))
+    # The row id breaks ties, so a value repeated across a third of the rows is
+    # still cut into many ranges by the range partitioner.
+    ranked = number_rows(keyed.withColumn("_tie", F.monotonically_increasing_id()),
+                         SeriesSpec(k, value), order_extra=["_tie"])
     counts = ranked.groupBy(k).agg(F.count(F.lit(1)).alias("_n"))
     wanted = []
     for i, p in enumerate(probs):

@@ -32,11 +32,11 @@ def quotes(spark: SparkSession, base_dir: str) -> DataFrame:
 def clean_series(spark: SparkSession, base_dir: str, spec: SeriesSpec = SPEC) -> DataFrame:
     """The clean price table with each row's ordinal ``rn`` within its symbol.
 
-    The feed is range-partitioned on (symbol, ts) once; de-duplication and row
-    numbering both run on that partitioning."""
+    De-duplication comes first, as a hash aggregate with map-side combining, so
+    even a bar re-delivered millions of times reaches the shuffle as one row
+    per map task; the unique bars are then range-partitioned and numbered."""
     raw = quotes(spark, base_dir).select("symbol", "ts", "price", "received_at")
-    ranged = raw.repartitionByRange(spec.key, spec.order)
-    return number_rows(clean_quotes(ranged), spec, partitioned=True)
+    return number_rows(clean_quotes(raw), spec)
 
 
 def quotes_clean_load(spark: SparkSession, base_dir: str) -> DataFrame:
