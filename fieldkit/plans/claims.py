@@ -22,6 +22,12 @@ def claims_csv_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.claims_table(parsed_claims(spark, base_dir))
 
 
+def claims_file_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stored file: accepted and quarantined record counts and a status."""
+    files = C.read_claim_files(spark, table(base_dir, "claim_files"))
+    return C.file_status(files, C.parse_claims(files))
+
+
 def claims_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.quarantined_claims(parsed_claims(spark, base_dir))
 

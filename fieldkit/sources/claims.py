@@ -151,17 +151,6 @@ def claims_table(parsed: DataFrame) -> DataFrame:
     return accepted_claims(parsed).select("path", *CLAIM_COLUMNS)
 
 
-def missing_files(spark: SparkSession, paths: list[str]) -> list[str]:
-    """Paths among ``paths`` that cannot be read; an empty list when all can."""
-    bad = []
-    for p in paths:
-        try:
-            spark.read.format("binaryFile").load(p).limit(0).collect()
-        except Exception:
-            bad.append(p)
-    return bad
-
-
 def latest_per_claim(accepted: DataFrame) -> DataFrame:
     """One row per claim_id: the record from the latest file (modified_at, then
     path) and, within that file, the last record.  A partial aggregate, so a
@@ -170,3 +159,43 @@ def latest_per_claim(accepted: DataFrame) -> DataFrame:
     order = F.struct("modified_at", "path", "record_no")
     return (accepted.groupBy("claim_id").agg(F.max_by(rec, order).alias("_r"))
             .select(*[F.col(f"_r.{c}").alias(c) for c in ["path", *CLAIM_COLUMNS]]))
+
+
+def read_claim_csv_folder(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
+    """Claims CSV files under a folder, one row per file (path relative to the
+    folder, modification time, text), ready for ``parse_claims``.
+
+    A missing folder raises FileNotFoundError; a file whose bytes are not UTF-8
+    text is kept with null content, so ``file_status`` reports it and the other
+    files still load.  Zero-byte files hold no records and are not listed."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        raise FileNotFoundError(path)
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").load(path))
+    prefix = fs.makeQualified(jpath).toString().rstrip("/") + "/"
+    text = F.col("content").cast("string")
+    return files.select(
+        F.when(F.col("path").startswith(prefix),
+               F.substring(F.col("path"), len(prefix) + 1, 1 << 30)).otherwise(F.col("path"))
+        .alias("path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.when(F.is_valid_utf8(text), text).alias("content"))
+
+
+def file_status(files: DataFrame, parsed: DataFrame) -> DataFrame:
+    """One row per file: records accepted and quarantined, and a status of 'OK',
+    'EMPTY' (no header) or 'UNREADABLE' (not UTF-8 text)."""
+    per_file = parsed.groupBy("path").agg(
+        F.count_if(F.col("_reason").isNull()).alias("accepted"),
+        F.count_if(F.col("_reason").isNotNull()).alias("quarantined"))
+    has_header = F.regexp_replace(F.coalesce(F.col("content"), F.lit("")), "[\\r\\n\\ufeff]", "") != ""
+    base = files.select("path", F.col("content").isNull().alias("_bad"), has_header.alias("_hdr"))
+    return base.join(per_file, "path", "left").select(
+        "path",
+        F.coalesce("accepted", F.lit(0)).alias("accepted"),
+        F.coalesce("quarantined", F.lit(0)).alias("quarantined"),
+        F.when(F.col("_bad"), "UNREADABLE").when(~F.col("_hdr"), "EMPTY").otherwise("OK")
+        .alias("status"))

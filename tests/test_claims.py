@@ -146,3 +146,32 @@ def test_profiles(spark, sf01):
     head = plan.table_head(spark, sf01).collect()
     first = sorted(ok, key=lambda r: (r[0].encode(), r[1]))[:5]
     assert [(r.path, r.record_no, r.claim_id) for r in head] == [(r[0], r[1], r[2]) for r in first]
+
+
+def test_csv_folder_source(spark, tmp_path):
+    # Made-up claims files on disk: one good, one with bytes that are not UTF-8,
+    # one empty; a missing folder is reported.
+    good = "claim_id,incident_type\r\n7,Hail\r\n8,\"Flood, river\"\r\n"
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "good.csv").write_text(good, encoding="utf-8", newline="")
+    (tmp_path / "bad.csv").write_bytes(b"claim_id\n\xff\xfe\n")
+    # A file of blank lines has no header; a zero-byte file is not listed at all.
+    (tmp_path / "empty.csv").write_bytes(b"\r\n")
+    (tmp_path / "zero.csv").write_bytes(b"")
+    (tmp_path / "notes.txt").write_text("not a claims file")
+    files = C.read_claim_csv_folder(spark, str(tmp_path))
+    parsed = C.parse_claims(files)
+    acc = sorted((r.path, r.claim_id, r.incident_type) for r in C.accepted_claims(parsed).collect())
+    assert acc == [("a/good.csv", 7, "Hail"), ("a/good.csv", 8, "Flood, river")]
+    status = {r.path: (r.status, r.accepted) for r in C.file_status(files, parsed).collect()}
+    assert status == {"a/good.csv": ("OK", 2), "bad.csv": ("UNREADABLE", 0),
+                      "empty.csv": ("EMPTY", 0)}
+    with pytest.raises(FileNotFoundError):
+        C.read_claim_csv_folder(spark, str(tmp_path / "nowhere"))
+
+
+def test_file_status_totals(spark, sf01):
+    status = plan.claims_file_status(spark, sf01).collect()
+    assert {r.status for r in status} == {"OK"}
+    assert sum(r.accepted for r in status) == plan.claims_csv_load(spark, sf01).count()
+    assert sum(r.quarantined for r in status) == plan.claims_quarantine(spark, sf01).count()
