@@ -3,12 +3,17 @@
 One model learns how toxic texts spell their words, the other how ordinary ones do.  Both
 are Kneser-Ney models over characters: five characters each, backing off to counts of
 four that all documents share.  So a rare or new form of an insult still looks like its
-relatives.  A text's score compares its log-likelihood under the two models, divided by
-its words, on a scale that is fitted to labelled texts the models have not seen.
+relatives.
+
+Most words of a toxic text are ordinary.  So each word of a toxic text is taken to come
+from the toxic model once in a hundred times, else from the ordinary one.  A text's score
+compares its log-likelihood as a toxic and as an ordinary text, divided by its words, on a
+scale that is fitted to labelled texts the models have not seen.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -24,6 +29,8 @@ from fieldkit.session import materialize
 
 ORDER = 5
 DISCOUNT = 0.75
+TOXIC_SHARE = 0.01  # of the words of a toxic text
+PARTS = 4  # each part of the sample is scored by a model of the others, to fit the scale
 _WORD = re.compile(r"[^\W\d_]+")
 _WORDS_KEPT = 500_000
 
@@ -81,7 +88,8 @@ class ToxicityModel:
 
     def word_ratio(self, word: str) -> float:
         grams, contexts = self.grams, self.contexts
-        return sum(grams[g] if g in grams else contexts.get(g[:-1], 0.0) for g in _grams(word, ORDER))
+        ratio = sum(grams[g] if g in grams else contexts.get(g[:-1], 0.0) for g in _grams(word, ORDER))
+        return math.log1p(TOXIC_SHARE * math.expm1(min(ratio, 500.0)))
 
     def ratios(self, texts: pd.Series) -> pd.Series:
         """Mean log-likelihood ratio of each text's words; 0 for a text without any."""
@@ -128,8 +136,7 @@ def _fit_scale(ratios: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tup
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Learn from about ``max_rows`` labelled documents, half of them toxic if there are enough.
 
-    The held-out fold is left out, and so are labels other than 0 and 1.  A quarter of the
-    sample only sets the scale.  The shared counts come from every document.  Without
+    The held-out fold is left out, and so are labels other than 0 and 1.  The shared counts come from every document.  Without
     labels of both kinds, every text scores 0."""
     usable = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull() & (fold(F.col(id_col)) != HELD_OUT_FOLD)).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("label"))
     sizes = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
@@ -139,21 +146,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, id_
     chosen = usable.where(uniform(F.col("id"), F.lit("toxicity")) < share).limit(2 * max_rows)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sample = materialize(texts.join(F.broadcast(chosen), "id").select(
-        "label", "text", (uniform(F.col("id"), F.lit("scale")) < 0.25).alias("for_scale")), "toxicity-sample")
-    counts = sample.where("not for_scale").select("label", "text").mapInPandas(_count_grams(ORDER), "label int, gram string, n long").groupBy("label", "gram").agg(F.sum("n").alias("n")).toPandas()
-    if set(counts["label"]) != {0, 1}:
+        "label", "text", F.floor(PARTS * uniform(F.col("id"), F.lit("part"))).cast("int").alias("part")), "toxicity-sample")
+    # Labels 0 and 1 of part k are counted under 2 * k and 2 * k + 1.
+    counts = sample.select((2 * F.col("part") + F.col("label")).alias("label"), "text").mapInPandas(_count_grams(ORDER), "label int, gram string, n long").groupBy("label", "gram").agg(F.sum("n").alias("n")).toPandas()
+    if set(counts["label"] % 2) != {0, 1}:
         return ToxicityModel()
     # Only what the labelled sample needs of the shared counts comes here.
     needed = docs.sparkSession.createDataFrame(pd.DataFrame({"gram": counts["gram"].str[1:].unique()}))
     backoff = shared_backoff(docs, text_col).join(needed, "gram", "left_semi").toPandas().set_index("gram")["p"]
-    model = ToxicityModel(*_class_ratios(counts, backoff))
-    seen = sample.where("for_scale").select("label", mean_ratio(F.col("text"), model).alias("ratio")).toPandas()
-    if seen["label"].nunique() < 2:
-        seen = sample.select("label", mean_ratio(F.col("text"), model).alias("ratio")).toPandas()
+    part, counts["label"] = counts["label"] // 2, counts["label"] % 2
+    seen = pd.concat([
+        sample.where(F.col("part") == k).select("label", mean_ratio(F.col("text"), ToxicityModel(*_class_ratios(counts[part != k], backoff))).alias("ratio")).toPandas()
+        for k in range(PARTS)], ignore_index=True)
     # The sample holds more toxic texts than the labels do; the weights undo that.
     weight = seen["label"].map(sizes).to_numpy() / seen.groupby("label")["ratio"].transform("size").to_numpy()
     weight *= len(seen) / weight.sum()
-    model.offset, model.slope = _fit_scale(seen["ratio"].to_numpy(), seen["label"].to_numpy().astype(float), weight)
+    spread = max(seen["ratio"].std(), 1e-9)
+    model = ToxicityModel(*_class_ratios(counts, backoff))
+    model.offset, slope = _fit_scale(seen["ratio"].to_numpy() / spread, seen["label"].to_numpy().astype(float), weight)
+    model.slope = slope / spread
     return model
 
 
