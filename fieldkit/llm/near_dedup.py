@@ -3,14 +3,16 @@
 One hash function orders all shingles, and a document's sketch is its smallest hashes.
 
 1. Documents with equal sets form a class; only its smallest id goes on.
-2. An inverted list holds the documents in whose sketches two hashes follow each other.
+2. An inverted list holds the documents in whose sketches three hashes follow each other.
    It is sorted by the hash that comes next, then by id, and each document is paired
-   with its nearest neighbours there.  So pairs grow with the documents, not with the
+   with its neighbour there.  So pairs grow with the documents, not with the
    square of a list, however common its shingles are, while documents that are alike
    stand together in most of the lists that they share.
 3. The sketch of the union estimates the overlap and drops pairs that are far from it.
 4. What is left is compared on the full texts.
 5. Links are followed to the smallest id that can be reached.
+6. A document then meets others that stand further away in its lists, if they are not in
+   its group by now.  Lists of up to five documents are compared in full that way.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ from fieldkit.llm.components import smallest_reachable
 from fieldkit.session import materialize
 
 SKETCH = 32
-NEIGHBOURS = 4  # lists of up to five documents are paired in full
+FAR = (2, 3, 4, *sorted({round(5 * 1.06**k) for k in range(60)}))  # places apart in a list
+TURNS = 5  # of the distances from 5 up, each list uses every fifth, so that partners differ from list to list
 ESTIMATE_SLACK = 0.4  # a pair at the threshold falls below its estimate by this much once in ten million
 
 _U = np.uint64
@@ -107,32 +110,47 @@ def _neighbours(similarity: int):
         before = np.zeros((3, 0), dtype=np.int64)
         for batch in batches:
             rows = np.hstack([before, np.stack([batch[c].to_numpy() for c in ("list", "id", "n")])])
-            found = []
-            for gap in range(1, NEIGHBOURS + 1):
-                x, y = rows[:, :-gap], rows[:, gap:]
-                near = (x[0] == y[0]) & (x[1] != y[1]) & (100 * np.minimum(x[2], y[2]) >= similarity * np.maximum(x[2], y[2]))
-                found.append(np.stack([np.minimum(x[1], y[1])[near], np.maximum(x[1], y[1])[near]], axis=1))
+            found = [np.zeros((0, 3), dtype=np.int64)]
+            for turn, gap in enumerate((1, *FAR)):
+                if gap < rows.shape[1]:
+                    x, y = rows[:, :-gap], rows[:, gap:]
+                    alike = (x[0] == y[0]) & (x[1] != y[1]) & (100 * np.minimum(x[2], y[2]) >= similarity * np.maximum(x[2], y[2]))
+                    if gap >= 5:
+                        alike &= x[0] % TURNS == turn % TURNS
+                    x, y = x[1][alike], y[1][alike]
+                    found.append(np.stack([np.minimum(x, y), np.maximum(x, y), np.full(len(x), gap in FAR)], axis=1))
             pairs = np.unique(np.concatenate(found), axis=0)
-            before = rows[:, -NEIGHBOURS:]
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            before = rows[:, -FAR[-1]:]
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(pairs[:, 2] > 0)], ["a", "b", "far"])
 
     return pair_up
 
 
 def candidate_pairs(sketches: DataFrame, similarity: int) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of neighbours in the inverted lists."""
+    """Pairs ``a`` < ``b`` from the inverted lists, and whether they were never next to each other (``far``)."""
     # A set that fits into its sketch is read as a ring: then any two sets that are
-    # similar enough have two hashes in a row in common, however small they are.
+    # similar enough have three hashes in a row in common, however small they are.
     s, n = F.col("sketch"), F.size("sketch")
 
     def at(i: Column) -> Column:
         return F.get(s, F.when(F.col("n") <= SKETCH, i % n).otherwise(i))
 
-    entries = F.transform(F.sequence(F.lit(0), F.when(F.col("n") <= SKETCH, n - 1).otherwise(n - 2)),
-                          lambda i: F.struct(F.xxhash64(at(i), at(i + 1)).alias("list"), at(i + 2).alias("next")))
+    entries = F.transform(F.sequence(F.lit(0), F.when(F.col("n") <= SKETCH, n - 1).otherwise(n - 3)),
+                          lambda i: F.struct(F.xxhash64(at(i), at(i + 1), at(i + 2)).alias("list"), at(i + 3).alias("next")))
     lists = sketches.where("n > 1").select("id", "n", F.explode(entries).alias("e")).select("e.list", "e.next", "id", "n")
     dealt = lists.repartitionByRange("list", "next", "id").sortWithinPartitions("list", "next", "id").select("list", "id", "n")
-    return dealt.mapInArrow(_neighbours(similarity), "a long, b long").distinct()
+    return dealt.mapInArrow(_neighbours(similarity), "a long, b long, far boolean").groupBy("a", "b").agg(F.min("far").alias("far"))
+
+
+def _maybe_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``id`` is not in ``ids``, so that a join moves less.
+
+    The ids set bits in a table of 2**24, which is broadcast: 2**18 rows at most, whatever
+    the input."""
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 24))
+    bits = ids.groupBy(F.shiftright(place, 6).alias("_word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(xxhash64(id), 64) as int))")).alias("_bits"))
+    return (rows.withColumn("_word", F.shiftright(place, 6)).join(F.broadcast(bits), "_word")
+            .where(F.getbit("_bits", F.pmod(F.xxhash64("id"), F.lit(64)).cast("int")) == 1).drop("_word", "_bits"))
 
 
 def _shingles(text: str | None, size: int) -> set[tuple[bytes, ...]]:
@@ -162,16 +180,23 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, similarity: int =
     sketches = materialize(sketch_documents(docs, shingle_words, id_col, text_col), "sketches")
     same_set = ["n", "set_a", "set_b"]
     classes = materialize(sketches.where("n > 0 and id is not null").groupBy(*same_set, "sketch").agg(F.min("id").alias("id"), F.count("*").alias("members")), "set-classes")
-    pairs = candidate_pairs(classes, similarity)
+    pairs = materialize(candidate_pairs(classes, similarity), "pairs")
     sketch_a, sketch_b = (classes.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
     shared, union = F.array_intersect("sketch_a", "sketch_b"), F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     estimate = F.size(F.array_intersect(union, shared)) / F.size(union)
-    pairs = materialize(pairs.join(sketch_a, "a").join(sketch_b, "b").where(estimate >= similarity / 100 - ESTIMATE_SLACK).select("a", "b"), "likely-pairs")
-    needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = materialize(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(needed, "id", "left_semi").dropDuplicates(["id"]), "texts-to-compare")
-    compared = (pairs.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
-                .join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b").where(similar("text_a", "text_b")))
-    roots = smallest_reachable(compared.select("a", "b")).withColumnsRenamed({"a": "first", "b": "root"})
+
+    def links(pairs: DataFrame) -> DataFrame:
+        likely = materialize(pairs.join(sketch_a, "a").join(sketch_b, "b").where(estimate >= similarity / 100 - ESTIMATE_SLACK).select("a", "b"), "likely-pairs")
+        needed = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
+        texts = _maybe_among(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), needed)
+        texts = materialize(texts.join(needed, "id", "left_semi").dropDuplicates(["id"]), "texts-to-compare")
+        return (likely.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
+                .join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b").where(similar("text_a", "text_b")).select("a", "b"))
+
+    near = smallest_reachable(links(pairs.where("not far").select("a", "b")))
+    root_a, root_b = (near.select(F.col("a").alias(x), F.col("b").alias(f"root_{x}")) for x in "ab")
+    apart = pairs.where("far").join(root_a, "a", "left").join(root_b, "b", "left").where("coalesce(root_a, a) <> coalesce(root_b, b)")
+    roots = smallest_reachable(near.unionByName(links(apart.select("a", "b")))).withColumnsRenamed({"a": "first", "b": "root"})
     copies = classes.select(*(F.col(c).alias(f"of_{c}") for c in same_set), F.col("id").alias("first"), "members").join(roots, "first", "left").where("members > 1 or root is not null")
     found = sketches.join(copies, [F.col(c) == F.col(f"of_{c}") for c in same_set], "left")
     component = F.coalesce("root", "first", "id")

@@ -24,7 +24,7 @@ from fieldkit.session import materialize
 
 GROUP = 8192  # pieces
 END = bytes(4)  # id 0 ends a document
-_WORDS_KEPT = 400_000
+_WORDS_KEPT = 800_000
 
 
 class WordTokenizer:
@@ -43,9 +43,15 @@ class WordTokenizer:
     def _learn(self, words: list[bytes]) -> None:
         if len(self.known) > _WORDS_KEPT:
             self.known.clear()
+        # One call for all words is several times faster; the tokens' places tell the words apart.
         texts = [w.decode("utf-8", "replace") for w in words]
-        for word, e in zip(words, self.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(e.ids, dtype="<u4").tobytes()
+        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        ids = np.array(found.ids, dtype="<u4").tobytes()
+        ends = np.cumsum([len(t) + 1 for t in texts])
+        start = 0
+        for word, end in zip(words, np.searchsorted([a for a, _ in found.offsets], ends).tolist(), strict=True):
+            self.known[word] = ids[4 * start:4 * end]
+            start = end
 
     def ids(self, text: str | None) -> bytes:
         words = self.fold((text or "").encode("utf-8", "replace")).split()
