@@ -11,8 +11,9 @@ One hash function orders all shingles, and a document's sketch is its smallest h
 3. The sketch of the union estimates the overlap and drops pairs that are far from it.
 4. What is left is compared on the full texts.
 5. Links are followed to the smallest id that can be reached.
-6. A document then meets others that stand further away in its lists, if they are not in
-   its group by now.  Lists of up to five documents are compared in full that way.
+6. The lists are then read again, twice, with the groups found so far.  Neighbours of one
+   group count as one or two, and a document meets those of other groups that stand
+   further away.  Lists with up to five documents left are compared in full that way.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ from fieldkit.llm.components import smallest_reachable
 from fieldkit.session import materialize
 
 SKETCH = 32
-FAR = (2, 3, 4, *sorted({round(5 * 1.06**k) for k in range(60)}))  # places apart in a list
+# How far apart in a list documents may meet, and in how many lists of each.  The first
+# searches put most of a large group together, so that its members don't all meet in the last.
+SEARCHES = (((1,), 6), ((1, 2, 3, 4), SKETCH), (tuple(sorted({round(5 * 1.06**k) for k in range(60)})), SKETCH))
 TURNS = 5  # of the distances from 5 up, each list uses every fifth, so that partners differ from list to list
 ESTIMATE_SLACK = 0.4  # a pair at the threshold falls below its estimate by this much once in ten million
 
@@ -105,29 +108,36 @@ def sketch_documents(docs: DataFrame, shingle_words: int, id_col: str, text_col:
         sketch, "id long, n long, set_a long, set_b long, sketch array<long>")
 
 
-def _neighbours(similarity: int):
+def _neighbours(similarity: int, gaps: tuple[int, ...]):
+    """Pair the rows of each list that stand one of the ``gaps`` apart and are of different groups."""
+
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = np.zeros((3, 0), dtype=np.int64)
+        before = np.zeros((4, 0), dtype=np.int64)
         for batch in batches:
-            rows = np.hstack([before, np.stack([batch[c].to_numpy() for c in ("list", "id", "n")])])
-            found = [np.zeros((0, 3), dtype=np.int64)]
-            for turn, gap in enumerate((1, *FAR)):
+            rows = np.hstack([before, np.stack([batch[c].to_numpy() for c in ("list", "id", "n", "group")])])
+            if not rows.shape[1]:
+                continue
+            # Where members of one group follow each other, the first and the last stand for all.
+            differs = (rows[0, 1:] != rows[0, :-1]) | (rows[3, 1:] != rows[3, :-1])
+            rows = rows[:, np.append(True, differs) | np.append(differs, True)]
+            found = [np.zeros((0, 2), dtype=np.int64)]
+            for turn, gap in enumerate(gaps):
                 if gap < rows.shape[1]:
                     x, y = rows[:, :-gap], rows[:, gap:]
-                    alike = (x[0] == y[0]) & (x[1] != y[1]) & (100 * np.minimum(x[2], y[2]) >= similarity * np.maximum(x[2], y[2]))
+                    alike = (x[0] == y[0]) & (x[3] != y[3]) & (100 * np.minimum(x[2], y[2]) >= similarity * np.maximum(x[2], y[2]))
                     if gap >= 5:
                         alike &= x[0] % TURNS == turn % TURNS
                     x, y = x[1][alike], y[1][alike]
-                    found.append(np.stack([np.minimum(x, y), np.maximum(x, y), np.full(len(x), gap in FAR)], axis=1))
+                    found.append(np.stack([np.minimum(x, y), np.maximum(x, y)], axis=1))
             pairs = np.unique(np.concatenate(found), axis=0)
-            before = rows[:, -FAR[-1]:]
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(pairs[:, 2] > 0)], ["a", "b", "far"])
+            before = rows[:, -max(gaps):]
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     return pair_up
 
 
-def candidate_pairs(sketches: DataFrame, similarity: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` from the inverted lists, and whether they were never next to each other (``far``)."""
+def candidate_pairs(sketches: DataFrame, similarity: int, gaps: tuple[int, ...], most_lists: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of different ``group`` that stand near each other in the first ``most_lists`` inverted lists of a document."""
     # A set that fits into its sketch is read as a ring: then any two sets that are
     # similar enough have three hashes in a row in common, however small they are.
     s, n = F.col("sketch"), F.size("sketch")
@@ -135,11 +145,11 @@ def candidate_pairs(sketches: DataFrame, similarity: int) -> DataFrame:
     def at(i: Column) -> Column:
         return F.get(s, F.when(F.col("n") <= SKETCH, i % n).otherwise(i))
 
-    entries = F.transform(F.sequence(F.lit(0), F.when(F.col("n") <= SKETCH, n - 1).otherwise(n - 3)),
+    entries = F.transform(F.sequence(F.lit(0), F.least(F.lit(most_lists - 1), F.when(F.col("n") <= SKETCH, n - 1).otherwise(n - 3))),
                           lambda i: F.struct(F.xxhash64(at(i), at(i + 1), at(i + 2)).alias("list"), at(i + 3).alias("next")))
-    lists = sketches.where("n > 1").select("id", "n", F.explode(entries).alias("e")).select("e.list", "e.next", "id", "n")
-    dealt = lists.repartitionByRange("list", "next", "id").sortWithinPartitions("list", "next", "id").select("list", "id", "n")
-    return dealt.mapInArrow(_neighbours(similarity), "a long, b long, far boolean").groupBy("a", "b").agg(F.min("far").alias("far"))
+    lists = sketches.where("n > 1").select("id", "n", "group", F.explode(entries).alias("e")).select("e.list", "e.next", "id", "n", "group")
+    dealt = lists.repartitionByRange("list", "next", "id").sortWithinPartitions("list", "next", "id").select("list", "id", "n", "group")
+    return dealt.mapInArrow(_neighbours(similarity, gaps), "a long, b long").distinct()
 
 
 def _maybe_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -180,7 +190,6 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, similarity: int =
     sketches = materialize(sketch_documents(docs, shingle_words, id_col, text_col), "sketches")
     same_set = ["n", "set_a", "set_b"]
     classes = materialize(sketches.where("n > 0 and id is not null").groupBy(*same_set, "sketch").agg(F.min("id").alias("id"), F.count("*").alias("members")), "set-classes")
-    pairs = materialize(candidate_pairs(classes, similarity), "pairs")
     sketch_a, sketch_b = (classes.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
     shared, union = F.array_intersect("sketch_a", "sketch_b"), F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     estimate = F.size(F.array_intersect(union, shared)) / F.size(union)
@@ -189,14 +198,17 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, similarity: int =
         likely = materialize(pairs.join(sketch_a, "a").join(sketch_b, "b").where(estimate >= similarity / 100 - ESTIMATE_SLACK).select("a", "b"), "likely-pairs")
         needed = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
         texts = _maybe_among(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), needed)
-        texts = materialize(texts.join(needed, "id", "left_semi").dropDuplicates(["id"]), "texts-to-compare")
+        # An inner join: Spark would move a semi join in front of the sieve, and then every text.
+        texts = materialize(texts.join(needed, "id").dropDuplicates(["id"]), "texts-to-compare")
         return (likely.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
                 .join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b").where(similar("text_a", "text_b")).select("a", "b"))
 
-    near = smallest_reachable(links(pairs.where("not far").select("a", "b")))
-    root_a, root_b = (near.select(F.col("a").alias(x), F.col("b").alias(f"root_{x}")) for x in "ab")
-    apart = pairs.where("far").join(root_a, "a", "left").join(root_b, "b", "left").where("coalesce(root_a, a) <> coalesce(root_b, b)")
-    roots = smallest_reachable(near.unionByName(links(apart.select("a", "b")))).withColumnsRenamed({"a": "first", "b": "root"})
+    near = tried = docs.sparkSession.createDataFrame([], "a long, b long")
+    for gaps, lists in SEARCHES:
+        grouped = classes.join(near.withColumnsRenamed({"a": "id", "b": "root"}), "id", "left").withColumn("group", F.coalesce("root", "id"))
+        pairs = materialize(candidate_pairs(grouped, similarity, gaps, lists).join(tried, ["a", "b"], "left_anti"), "pairs")
+        near, tried = smallest_reachable(near.unionByName(links(pairs))), tried.unionByName(pairs)
+    roots = near.withColumnsRenamed({"a": "first", "b": "root"})
     copies = classes.select(*(F.col(c).alias(f"of_{c}") for c in same_set), F.col("id").alias("first"), "members").join(roots, "first", "left").where("members > 1 or root is not null")
     found = sketches.join(copies, [F.col(c) == F.col(f"of_{c}") for c in same_set], "left")
     component = F.coalesce("root", "first", "id")
