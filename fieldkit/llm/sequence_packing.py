@@ -9,9 +9,10 @@ less than the best so far are cut off.
 
 from __future__ import annotations
 
+import re
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,10 @@ from fieldkit.session import materialize
 
 GROUP = 8192  # pieces
 END = bytes(4)  # id 0 ends a document
-_WORDS_KEPT = 800_000
+_WORDS_KEPT = 1_500_000
+_AT_ONCE = 1 << 20  # characters
+# Lower-casing and composing characters leave the length of these in UTF-8 as it is.
+_PLAIN = re.compile("[!-~À-ÿ]+")
 
 
 class WordTokenizer:
@@ -39,30 +43,60 @@ class WordTokenizer:
         self.known: dict[bytes, bytes] = {}
         upper, lower = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("QUEUE", "queue"))
         self.fold = bytes.lower if upper == lower else bytes
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        for token, i in vocabulary.items():
+            self.n_bytes[i] = len(token.removesuffix("</w>"))
 
     def _learn(self, words: list[bytes]) -> None:
-        if len(self.known) > _WORDS_KEPT:
-            self.known.clear()
-        # One call for all words is several times faster; the tokens' places tell the words apart.
+        """Encode a few hundred words in each call, which is several times faster than one, and tell them apart by length."""
+        plain = [bool(_PLAIN.fullmatch(w.decode("utf-8", "replace"))) for w in words]
+        for kind, learn in ((True, self._learn_plain), (False, self._learn_by_place)):
+            chosen = [w for w, p in zip(words, plain, strict=True) if p == kind]
+            for at in range(0, len(chosen), 300):
+                learn(chosen[at:at + 300])
+
+    def _learn_plain(self, words: list[bytes]) -> None:
+        ids = np.array(self.tokenizer.encode(b" ".join(words).decode(), add_special_tokens=False).ids, dtype="<u4")
+        reach, ends = np.cumsum(self.n_bytes[ids]), np.cumsum([len(w) for w in words])
+        last = np.searchsorted(reach, ends)
+        if len(words) and (last[-1] + 1 != len(ids) or (reach[last] != ends).any()):  # tokens that don't spell the words
+            return self._learn_by_place(words)
+        self._keep(words, ids, last + 1)
+
+    def _learn_by_place(self, words: list[bytes]) -> None:
+        """As above, by the place of each token in the text, which takes twice as long."""
         texts = [w.decode("utf-8", "replace") for w in words]
         found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        ids = np.array(found.ids, dtype="<u4").tobytes()
-        ends = np.cumsum([len(t) + 1 for t in texts])
-        start = 0
-        for word, end in zip(words, np.searchsorted([a for a, _ in found.offsets], ends).tolist(), strict=True):
-            self.known[word] = ids[4 * start:4 * end]
+        self._keep(words, np.array(found.ids, dtype="<u4"), np.searchsorted([a for a, _ in found.offsets], np.cumsum([len(t) + 1 for t in texts])))
+
+    def _keep(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
+        all_ids, start = ids.tobytes(), 0
+        for word, end in zip(words, (4 * ends).tolist(), strict=True):
+            self.known[word] = all_ids[start:end]
             start = end
 
-    def ids(self, text: str | None) -> bytes:
-        words = self.fold((text or "").encode("utf-8", "replace")).split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            distinct = set(words)
-            self._learn([w for w in distinct if w not in self.known])
-            if not distinct <= self.known.keys():  # the table was emptied
-                self._learn([w for w in distinct if w not in self.known])
-            return b"".join(map(self.known.__getitem__, words))
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text in turn; new words are learned for about a million characters at once."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(self.fold((text or "").encode("utf-8", "replace")).split())
+            size += len(text or "")
+            if size >= _AT_ONCE:
+                yield from self._joined(waiting)
+                waiting, size = [], 0
+        yield from self._joined(waiting)
+
+    def _joined(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+        distinct = set().union(*texts)
+        new = distinct - self.known.keys()
+        if len(self.known) + len(new) > _WORDS_KEPT:
+            self.known.clear()
+            new = distinct
+        if new:
+            self._learn(list(new))
+        for words in texts:
+            yield b"".join(map(self.known.__getitem__, words))
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -76,11 +110,11 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, limit: int, id_col: st
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer_path not in _tokenizers:  # a worker keeps it for its next tasks
             _tokenizers[tokenizer_path] = WordTokenizer(tokenizer_path)
-        encode = _tokenizers[tokenizer_path].ids
+        encode = _tokenizers[tokenizer_path].encode
         for batch in batches:
             rows = []
-            for id_, row, text in zip(batch["id"].to_pylist(), batch["row"].to_pylist(), batch["text"], strict=True):
-                ids = encode(text.as_py()) + END
+            for id_, row, ids in zip(batch["id"].to_pylist(), batch["row"].to_pylist(), encode(t.as_py() for t in batch["text"]), strict=True):
+                ids += END
                 for piece, at in enumerate(range(0, len(ids), 4 * limit)):
                     part = ids[at:at + 4 * limit]
                     rows.append((id_, row, piece, at // 4, len(part) // 4, zlib.crc32(part)))

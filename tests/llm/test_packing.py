@@ -22,8 +22,9 @@ def tokenizer_path():
 
 def test_ids_equal_those_of_the_tokenizer(tokenizer_path):
     plain, fast = Tokenizer.from_file(tokenizer_path), WordTokenizer(tokenizer_path)
-    for text in ["It's a TEST, isn't it?\n\tYes... \x0b1,234.5 (ÉCOLE) ÄÖ ΣΑΣ", "", "é ́x   a b \x1c c", "#hash | 'S 's <|x|>", "日本語 текст\r\n"]:
-        assert fast.ids(text) == struct.pack(f"<{len(ids := plain.encode(text, add_special_tokens=False).ids)}I", *ids)
+    texts = ["It's a TEST, isn't it?\n\tYes... \x0b1,234.5 (ÉCOLE) ÄÖ ΣΑΣ", "", "é ́x   a b \x1c c", "#hash | 'S 's <|x|>", "日本語 текст\r\n", None, "İstanbul <|endoftext|>x Straße ÀÉ½×"]
+    for text, found in zip(texts, fast.encode(texts), strict=True):
+        assert found == struct.pack(f"<{len(ids := plain.encode(text or '', add_special_tokens=False).ids)}I", *ids)
 
 
 def test_round_trip(spark, tokenizer_path):
