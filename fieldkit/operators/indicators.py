@@ -87,28 +87,23 @@ def _recursive_stage(df: DataFrame, spec: SeriesSpec, plan: IndicatorPlan) -> Da
     rsis = sorted(plan.rsi)
     if not emas and not rsis:
         return df
-    extra = [ema_col(n) for n in emas]
+    # Averages to add: the column each smooths and its centre of mass.
+    averages = {ema_col(n): (PRICE, (n - 1) / 2) for n in emas}
     for p in rsis:
-        extra += [gain_col(p), loss_col(p)]
-    schema = T.StructType(list(df.schema.fields)
-                          + [T.StructField(c, T.DoubleType()) for c in extra])
-
-    def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(RN, kind="stable").reset_index(drop=True)
-        price = pdf[PRICE].astype("float64")
-        for n in emas:
-            pdf[ema_col(n)] = price.ewm(span=n, adjust=False).mean()
-        if rsis:
-            change = price.diff()
-            gain = change.where(change > 0, 0.0)
-            loss = (-change).where(change < 0, 0.0)
-            for p in rsis:
-                pdf[gain_col(p)] = gain.ewm(alpha=1.0 / p, adjust=False).mean()
-                pdf[loss_col(p)] = loss.ewm(alpha=1.0 / p, adjust=False).mean()
-        return pdf
+        averages |= {gain_col(p): ("_gain", p - 1), loss_col(p): ("_loss", p - 1)}
+    if rsis:
+        change = F.col("_change")
+        df = df.withColumn("_change", price_change(spec)).withColumns(
+            {"_gain": gain_of(change), "_loss": loss_of(change)}).drop("_change")
+    schema = T.StructType(list(df.schema.fields) + [T.StructField(c, T.DoubleType()) for c in averages])
+
+    def smooth(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(RN, kind="stable")
+        return rows.assign(**{name: rows[source].astype("float64").ewm(com=com, adjust=False).mean()
+                              for name, (source, com) in averages.items()})
 
     out = df.groupBy(spec.key, BLOCK).applyInPandas(smooth, schema)
-    return out.withColumns({c: _null_nan(F.col(c)) for c in extra})
+    return out.withColumns({c: _null_nan(F.col(c)) for c in averages}).drop("_gain", "_loss")
 
 
 def rsi_from_averages(avg_gain: Column, avg_loss: Column, rn: Column, period: int) -> Column:

@@ -71,9 +71,9 @@ def number_rows(df: DataFrame, spec: SeriesSpec = SeriesSpec(),
     before = Window.partitionBy(k).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1)
     runs = runs.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    # The run table holds at most one row per (key, partition); adaptive
-    # execution broadcasts it when its measured size is under the threshold.
-    out = ordered.join(runs.select(k, "_pid", "_first", "_off"), [k, "_pid"])
+    # At most one row per key and one more per partition.  Broadcast after counting
+    # them, so that the series itself isn't shuffled again for this join.
+    out = ordered.join(bounded_broadcast(runs.select(k, "_pid", "_first", "_off")), [k, "_pid"])
     return out.withColumn(
         RN, (F.col("_off") + F.col("_loc") - F.col("_first") + 1).cast("long")
     ).drop("_mid", "_pid", "_loc", "_first", "_off")
@@ -155,12 +155,14 @@ def carry_product(df: DataFrame, spec: SeriesSpec, values: dict[str, Column]) ->
 
 def decay_horizon(retain: float) -> int:
     """Rows after which a recursive average with carry-over factor ``retain``
-    (0 < retain < 1) has forgotten its start below the smallest double.
+    (0 <= retain < 1) has forgotten its start below the smallest double.
 
     ``y[t] = retain * y[t-1] + ...`` keeps ``retain**k`` of a value from ``k`` rows
     back.  Past 800 e-folds that share is under 1e-347 of any price, so a block
     that starts its recursion this many rows early reproduces the full-series
     value to the last bit."""
-    if not 0.0 < retain < 1.0:
-        raise ValueError("carry-over factor must lie strictly between 0 and 1")
+    if not 0.0 <= retain < 1.0:
+        raise ValueError("carry-over factor must be at least 0 and below 1")
+    if retain == 0.0:
+        return 1
     return int(math.ceil(800.0 / -math.log(retain)))

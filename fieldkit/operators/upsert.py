@@ -128,7 +128,8 @@ class KeyedTable:
         if touched:
             current = self.read(touched, log).withColumn(BUCKET, self._bucket())
             merged = self._reduce(current.unionByName(updates)).withColumn(BUCKET, self._bucket())
-            (merged.repartition(BUCKET).write.mode("errorifexists")
+            # Spark brings a bucket's rows together but splits large buckets over tasks.
+            (merged.hint("rebalance", BUCKET).write.mode("errorifexists")
              .partitionBy(BUCKET).parquet(f"{self.path}/{folder}"))
         seq = max((e.seq for e in log), default=0) + 1
         entry = [(uuid.uuid4().hex, seq, touched, folder, list(batch_ids or []))]

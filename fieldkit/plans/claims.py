@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import profiling
-from ..session import materialize
+from ..session import materialize, scratch_dir
 from ..sources import claims as C
-from ._io import table
+from ._io import saved, table
 
 NUMERIC_PROFILE = ["total_claim_amount", "policy_annual_premium", "months_as_customer"]
 
@@ -18,10 +18,19 @@ def parsed_claims(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.parse_claims(C.read_claim_files(spark, table(base_dir, "claim_files")))
 
 
-def claims_csv_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def typed_claims(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.claims_table(parsed_claims(spark, base_dir))
 
 
+def claims_csv_load(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Write the typed claims table and the records that don't fit it (``claims`` and
+    ``quarantine`` below ``out``, by default a fresh folder) and return the former."""
+    out = out or scratch_dir(spark, "claims-load")
+    parsed = materialize(parsed_claims(spark, base_dir), "parsed-claims")
+    saved(C.quarantined_claims(parsed), out, "quarantine")
+    return saved(C.claims_table(parsed), out, "claims")
+
+
 def claims_file_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per stored file: accepted and quarantined record counts and a status."""
     files = C.read_claim_files(spark, table(base_dir, "claim_files"))
@@ -40,11 +49,11 @@ def table_head(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiling.shape(claims_csv_load(spark, base_dir), n_columns=len(C.CLAIM_COLUMNS))
+    return profiling.shape(typed_claims(spark, base_dir), n_columns=len(C.CLAIM_COLUMNS))
 
 
 def null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiling.null_counts(claims_csv_load(spark, base_dir), C.CLAIM_COLUMNS)
+    return profiling.null_counts(typed_claims(spark, base_dir), C.CLAIM_COLUMNS)
 
 
 def columns_with_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,7 +61,7 @@ def columns_with_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _describe(spark, base_dir, approx):
-    claims = claims_csv_load(spark, base_dir).select(*NUMERIC_PROFILE)
+    claims = typed_claims(spark, base_dir).select(*NUMERIC_PROFILE)
     # Parse once: the summary and the quartile ranking both read the values.
     values = materialize(profiling.long_values(claims, NUMERIC_PROFILE), "claims-values")
     d = profiling.describe(values, ["column"], approx_accuracy=approx)
@@ -71,7 +80,7 @@ def numeric_describe_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiling.value_counts(claims_csv_load(spark, base_dir), "incident_type")
+    return profiling.value_counts(typed_claims(spark, base_dir), "incident_type")
 
 
 def claims_latest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,14 +90,16 @@ def claims_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.latest_per_claim(acc)
 
 
-def claims_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge claims files into a table keyed by claim id in modified_at order,
-    over two runs: the second run finds the first run's files in the ledger and
-    skips them.  Quarantined records are written per file."""
+def claims_incremental_load(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Merge the claims files that ``out`` doesn't hold yet into its table keyed by
+    claim id, later submissions replacing earlier ones.
+
+    ``out/files`` lists the merged files, so a second run takes only new ones.  A run
+    writes its rejected records, merges, and then lists its files; if it is lost on the
+    way, the next one does the same work again and nothing is counted twice."""
     from pyspark.sql import types as T
-    from ..operators.upsert import KeyedTable, write_batch_output
-    from ..session import scratch_dir
-    root = scratch_dir(spark, "claims-merge")
+    from ..operators.upsert import KeyedTable, path_exists, read_batch_outputs, write_batch_output
+    root = out or scratch_dir(spark, "claims-merge")
     schema = T.StructType([T.StructField("path", T.StringType()),
                            T.StructField("modified_at", T.TimestampType()),
                            T.StructField("record_no", T.LongType())]
@@ -96,17 +107,16 @@ def claims_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     tbl = KeyedTable(spark, f"{root}/claims", ["claim_id"], ["modified_at", "path", "record_no"],
                      schema, buckets=16)
     files = C.read_claim_files(spark, table(base_dir, "claim_files"))
-    order = [(r.path, r.modified_at) for r in files.select("path", "modified_at")
-             .orderBy("modified_at", "path").collect()]
-    half = len(order) // 2
-    for run in (order[:half], order, order):
-        done = tbl.applied()
-        todo = [p for p, _ in run if p not in done]
-        if not todo:
-            continue
-        parsed = C.parse_claims(files.where(F.col("path").isin(todo)))
-        acc = C.accepted_claims(parsed).where(F.col("claim_id").isNotNull())
-        tbl.merge(acc.select(*[f.name for f in schema.fields]), todo)
-        write_batch_output(C.quarantined_claims(parsed), f"{root}/quarantine",
-                                f"run-{len(done)}")
+    ledger = f"{root}/files"
+    if path_exists(spark, ledger):
+        files = files.join(read_batch_outputs(spark, ledger), ["path", "modified_at"], "left_anti")
+    files = materialize(files, "new-claim-files")
+    if not files.isEmpty():
+        merged = files.select("path", "modified_at")
+        # A run is named by its files, so one that is repeated replaces its own output.
+        run = merged.agg(F.sum(F.xxhash64("path", "modified_at").cast("decimal(38,0)"))).first()[0]
+        parsed = materialize(C.parse_claims(files), "parsed-claims")
+        write_batch_output(C.quarantined_claims(parsed), f"{root}/quarantine", f"run{run}")
+        tbl.merge(C.accepted_claims(parsed).where(F.col("claim_id").isNotNull()).select(*[f.name for f in schema.fields]))
+        write_batch_output(merged, ledger, f"run{run}")
     return tbl.read().select("path", *C.CLAIM_COLUMNS)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from ..functions.text import clean_text as clean, word_count as words
 from ..operators import profiling
 from ..sources import forum, web
-from ._io import table
+from ..session import materialize, scratch_dir
+from ..sources.sinks import write_csv
+from ._io import saved, table
 
 CORPUS_COLUMNS = ["source_type", "source_name", "url", "title", "text"]
 
@@ -38,8 +40,14 @@ def corpus_rows(pages: DataFrame, listings: DataFrame) -> DataFrame:
     return html.unionByName(posts).withColumn("word_count", words(F.col("text")))
 
 
-def web_corpus_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    return corpus_rows(web_pages(spark, base_dir), forum_listings(spark, base_dir))
+def web_corpus_build(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Write the corpus as CSV and the status of every source (``corpus`` and ``status``
+    below ``out``, by default a fresh folder) and return the corpus."""
+    out = out or scratch_dir(spark, "corpus")
+    rows = materialize(corpus_rows(web_pages(spark, base_dir), forum_listings(spark, base_dir)), "corpus-rows")
+    write_csv(rows, f"{out}/corpus")
+    saved(corpus_ingest_status(spark, base_dir), out, "status")
+    return rows
 
 
 def ingest_status(pages: DataFrame, listings: DataFrame) -> DataFrame:
@@ -67,8 +75,9 @@ def corpus_ingest_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def word_count_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    corpus = web_corpus_build(spark, base_dir)
-    values = corpus.select(F.lit("all").alias("_g"), F.col("word_count").cast("double").alias("value"))
+    corpus = corpus_rows(web_pages(spark, base_dir), forum_listings(spark, base_dir))
+    # Parse each page once: the summary and the quartiles read the counts several times.
+    values = materialize(corpus.select(F.lit("all").alias("_g"), F.col("word_count").cast("double").alias("value")), "word-counts")
     d = profiling.describe(values, ["_g"])
     return d.select(F.col("count").alias("n"), "mean", "std", "min", "q25", "q50", "q75", "max")
 
@@ -77,9 +86,7 @@ def _monthly_merge(spark, table_name, key, newer, schema, rows: DataFrame, month
     """Merge ``rows`` month by month of ``month_col`` into a fresh keyed table
     (the middle month twice, as after a failed commit) and return the table."""
     from ..operators.upsert import KeyedTable
-    from ..session import scratch_dir
     from .prices import utc_month
-    from ..session import materialize
     tbl = KeyedTable(spark, scratch_dir(spark, table_name), key, newer, schema, buckets=16)
     rows = materialize(rows.withColumn("_m", utc_month(month_col)))
     months = [r[0] for r in rows.select("_m").distinct().orderBy("_m").collect()]

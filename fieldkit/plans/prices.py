@@ -3,7 +3,7 @@ a DataFrame over the whole ``quotes`` table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import backtest as bt
@@ -18,7 +18,9 @@ from ..operators.strategies import (BEST_LABELS, COMPARISON_LABELS, DEFAULT_STRA
                                     settings_map)
 from ..sources.quotes import (clean_quotes, quarantine_quotes, raw_null_counts,
                               read_quotes)
-from ._io import table
+from ..session import materialize, scratch_dir
+from ..sources.sinks import write_csv
+from ._io import saved, table
 
 SPEC = SeriesSpec("symbol", "ts")
 COST = 0.001
@@ -36,15 +38,24 @@ def clean_series(spark: SparkSession, base_dir: str, spec: SeriesSpec = SPEC) ->
     even a bar re-delivered millions of times reaches the shuffle as one row
     per map task; the unique bars are then range-partitioned and numbered."""
     raw = quotes(spark, base_dir).select("symbol", "ts", "price", "received_at")
-    return number_rows(clean_quotes(raw), spec)
+    return number_rows(clean_quotes(raw).drop("received_at"), spec)
 
 
-def quotes_clean_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def clean_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_quotes(quotes(spark, base_dir))
 
 
-def quotes_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quarantine_quotes(quotes(spark, base_dir))
+def quotes_clean_load(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Write the clean price table and the quarantined rows (``quotes`` and
+    ``quarantine`` below ``out``, by default a fresh folder) and return the former."""
+    out = out or scratch_dir(spark, "quotes-load")
+    saved(quarantine_quotes(quotes(spark, base_dir)), out, "quarantine")
+    return saved(clean_prices(spark, base_dir), out, "quotes")
+
+
+def quotes_quarantine(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Write the feed's unusable rows, with reasons, as the table ``quarantine``."""
+    return saved(quarantine_quotes(quotes(spark, base_dir)), out or scratch_dir(spark, "quotes-quarantine"), "quarantine")
 
 
 def quotes_null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -201,18 +212,20 @@ def backtest_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                        "excess_return", "num_trades")
 
 
-def strategy_comparison_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, spec = _default_totals(spark, base_dir)
-    long = bt.stack_totals(t, spec, {k: COMPARISON_LABELS[k] for k in DEFAULT_STRATEGIES})
-    hold = t.select("symbol", F.lit("Buy & Hold").alias("strategy"),
-                    (F.col("buy_hold") * 100).alias("total_return_pct"),
-                    F.lit(0.0).alias("excess_return_pct"), F.lit(0).cast("bigint").alias("num_trades"),
-                    F.lit(1).cast("bigint").alias("buy_signals"),
-                    F.lit(0).cast("bigint").alias("sell_signals"))
-    rows = long.select("symbol", "strategy", (F.col("total_return") * 100).alias("total_return_pct"),
-                       (F.col("excess_return") * 100).alias("excess_return_pct"),
-                       "num_trades", "buy_signals", "sell_signals")
-    return rows.unionByName(hold)
+def strategy_comparison_report(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Write the default strategies' figures next to buy-and-hold as the table ``comparison``."""
+    t, _ = _default_totals(spark, base_dir)
+
+    def row(label: str, total: Column, excess: Column, *counts: Column) -> Column:
+        return F.struct(F.lit(label).alias("strategy"), (total * 100).alias("total_return_pct"),
+                        (excess * 100).alias("excess_return_pct"),
+                        *(c.cast("bigint").alias(n) for n, c in zip(("num_trades", "buy_signals", "sell_signals"), counts)))
+
+    held = F.col("buy_hold")
+    rows = [row(COMPARISON_LABELS[k], F.col(f"total_{k}"), F.col(f"total_{k}") - held,
+                F.col(f"trades_{k}"), F.col(f"buys_{k}"), F.col(f"sells_{k}")) for k in DEFAULT_STRATEGIES]
+    rows.append(row("Buy & Hold", held, F.lit(0.0), F.lit(0), F.lit(1), F.lit(0)))
+    return saved(t.select("symbol", F.inline(F.array(*rows))), out or scratch_dir(spark, "strategy-comparison"), "comparison")
 
 
 def best_strategy_selection(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -283,17 +296,19 @@ def _forecasts(spark, base_dir):
 
 
 def align_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ev.align_series(quotes_clean_load(spark, base_dir), _forecasts(spark, base_dir))
+    return ev.align_series(clean_prices(spark, base_dir), _forecasts(spark, base_dir))
 
 
-def forecast_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+def forecast_evaluation(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Write each model's errors by symbol as the table ``metrics``."""
     pairs = align_series(spark, base_dir)
     a, p = F.col("actual"), F.col("predicted")
-    return pairs.groupBy("symbol", "model").agg(
+    metrics = pairs.groupBy("symbol", "model").agg(
         ev.strict(ev.mae(a, p), a, p).alias("mae"),
         ev.strict(ev.rmse(a, p), a, p).alias("rmse"),
         ev.strict(ev.mape(a, p), a, p).alias("mape"),
         F.count(F.lit(1)).alias("sample_size"))
+    return saved(metrics, out or scratch_dir(spark, "forecast-evaluation"), "metrics")
 
 
 # ---------------------------------------------------------------- parameter search
@@ -386,17 +401,31 @@ def _config_run(spark, base_dir):
     return valid, core_rows(df), spec
 
 
-def portfolio_signal_export(spark: SparkSession, base_dir: str) -> DataFrame:
+def config_signals(spark: SparkSession, base_dir: str) -> DataFrame:
     valid, df, _ = _config_run(spark, base_dir)
     return configs.stack_config_rows(df, valid)
 
 
+def portfolio_signal_export(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Write every config's signals to its own CSV folder, ``signals/config_id=<id>``,
+    and the configs that cannot run to the table ``rejected``."""
+    out = out or scratch_dir(spark, "signal-export")
+    saved(rejected_configs(spark, base_dir), out, "rejected")
+    rows = materialize(config_signals(spark, base_dir), "config-signals")
+    write_csv(rows, f"{out}/signals", ["config_id"])
+    return rows
+
+
 def signal_action(spark: SparkSession, base_dir: str) -> DataFrame:
-    return portfolio_signal_export(spark, base_dir).select(
+    return config_signals(spark, base_dir).select(
         "config_id", "symbol", "ts", "signal", "action")
 
 
-def portfolio_backtest_by_config(spark: SparkSession, base_dir: str) -> DataFrame:
+def portfolio_backtest_by_config(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Write every config's figures by symbol to the table ``results`` and the
+    configs that cannot run to ``rejected``."""
+    out = out or scratch_dir(spark, "portfolio-backtest")
+    saved(rejected_configs(spark, base_dir), out, "rejected")
     valid, df, spec = _config_run(spark, base_dir)
     names = [f"c{c.config_id}" for c in valid]
     df = bt.with_returns(df, spec, names)
@@ -409,9 +438,10 @@ def portfolio_backtest_by_config(spark: SparkSession, base_dir: str) -> DataFram
                       (F.col(f"total_c{c.config_id}") - F.col("buy_hold")).alias("excess_return"),
                       F.col(f"trades_c{c.config_id}").alias("num_trades"))
              for c in valid]
-    return wide.select("symbol", F.inline(F.array(*parts))).select(
+    results = wide.select("symbol", F.inline(F.array(*parts))).select(
         "config_id", "symbol", "name", "total_return", "buy_hold_return", "excess_return",
         "num_trades")
+    return saved(results, out, "results")
 
 
 def custom_strategy(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -431,7 +461,7 @@ def custom_strategy(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- price profiles
 
 def price_describe_by_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = quotes_clean_load(spark, base_dir)
+    clean = clean_prices(spark, base_dir)
     values = clean.select("symbol", F.col("price").alias("value"))
     d = profiling.describe(values.where(F.col("value").isNotNull()), ["symbol"])
     symbols = clean.select("symbol").distinct()
@@ -441,7 +471,7 @@ def price_describe_by_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_quartiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = quotes_clean_load(spark, base_dir).where(F.col("price").isNotNull())
+    clean = clean_prices(spark, base_dir).where(F.col("price").isNotNull())
     q = F.percentile_approx("price", [0.25, 0.5, 0.75], 1000)
     return clean.groupBy("symbol").agg(F.count("price").alias("n"), q.alias("q")).select(
         "symbol", "n", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
@@ -464,7 +494,6 @@ def quotes_upsert_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     the later rows month by month of arrival (one month twice, as after a failed
     commit).  Each batch's unusable rows go to a quarantine table."""
     from ..operators.upsert import KeyedTable, write_batch_output
-    from ..session import scratch_dir
     from ..sources.quotes import CLEAN_COLUMNS, QUOTES_SCHEMA, usable_price
     root = scratch_dir(spark, "quotes-merge")
     tbl = KeyedTable(spark, f"{root}/clean", ["symbol", "ts"],

@@ -53,12 +53,14 @@ FILE_SCHEMA = T.StructType([
     T.StructField("content", T.StringType()),
 ])
 
-# One record: quoted fields (which may hold line breaks and doubled quotes) or
-# runs of other characters, up to a line break or the end of the text.
-_QUOTED = '"(?:[^"]++|"")*+"'
-RECORD_PATTERN = f'((?:{_QUOTED}|[^"\\r\\n]++)*+)(?:\\r\\n|\\n|\\r|$)'
-# One field, read from the record with a comma put in front of it.
-FIELD_PATTERN = f',({_QUOTED}|[^",]*+)'
+# One field.  A quote opens a quoted field (which may hold commas, line breaks and
+# doubled quotes) only at the field's start; elsewhere it is a character like any
+# other.  A field whose quote is never closed runs to the end of the text.
+_FIELD = '(?:"(?:[^"]++|"")*+"[^,\\r\\n]*+|[^",\\r\\n][^,\\r\\n]*+|"[\\s\\S]*+$)?+'
+RECORD_PATTERN = f'({_FIELD}(?:,{_FIELD})*+)(?:\\r\\n|\\n|\\r|$)'
+# Read from the record with a comma put in front of it.
+FIELD_PATTERN = f',({_FIELD})'
+_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def read_claim_files(spark: SparkSession, path: str) -> DataFrame:
@@ -66,9 +68,11 @@ def read_claim_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
+    """The field's value: what stands between its quotes, doubled ones halved, and
+    what follows the closing quote as it is."""
+    inside = F.regexp_replace(F.regexp_extract(field, '^"((?:[^"]++|"")*+)', 1), '""', '"')
+    after = F.regexp_extract(field, '^"(?:[^"]++|"")*+"([\\s\\S]*)$', 1)
+    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -110,7 +114,7 @@ def _typed(raw: Column, dtype: T.DataType) -> Column:
         return F.try_to_timestamp(raw, F.lit("yyyy-MM-dd")).cast("date")
     if isinstance(dtype, T.StringType):
         return raw
-    return raw.try_cast(dtype)
+    return F.when(raw.rlike(_NUMBER), raw.try_cast(dtype))
 
 
 def parse_claims(files: DataFrame) -> DataFrame:

@@ -10,9 +10,11 @@ partition with ``mapInPandas``.
 from __future__ import annotations
 
 import os
+import uuid
 from typing import Callable, Iterator
 
 import pandas as pd
+import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -113,26 +115,35 @@ def with_ocr_fallback(docs: DataFrame, fragments: DataFrame) -> DataFrame:
 def write_text_files(df: DataFrame, root: str) -> DataFrame:
     """Write each row's ``text`` as a UTF-8 file at ``root/txt_path``.
 
-    Files are written once: a file already present is left alone, so a
-    restarted run skips documents it wrote before.  Returns (path, txt_file,
-    status) with status 'written', 'skipped' or 'no text'."""
+    ``root`` may be in any store that pyarrow can open; on a cluster it must be shared.
+    Files are written once: one already present is left alone, so a restarted run skips
+    documents it wrote before.  Of documents with one ``txt_path``, the first by path is
+    written there, and the others under their whole path with '.txt' behind it.  Returns
+    (path, txt_file, status) with status 'written', 'skipped', 'clash' (written under the
+    other name) or 'no text'."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, base = pafs.FileSystem.from_uri(root)
         for pdf in batches:
             out = []
-            for path, rel, text in zip(pdf["path"], pdf["txt_path"], pdf["text"]):
-                target = os.path.join(root, rel.lstrip("/"))
-                if text is None or (isinstance(text, float)):
-                    out.append((path, target, "no text"))
-                    continue
-                if os.path.exists(target):
-                    out.append((path, target, "skipped"))
-                    continue
-                os.makedirs(os.path.dirname(target), exist_ok=True)
-                tmp = f"{target}.part-{os.getpid()}"
-                with open(tmp, "w", encoding="utf-8", newline="") as fh:
-                    fh.write(text)
-                os.replace(tmp, target)
-                out.append((path, target, "written"))
+            for path, rel, clash, text in zip(pdf["path"], pdf["txt_path"], pdf["clash"], pdf["text"]):
+                target = f"{base}/{(path + '.txt' if clash else rel).lstrip('/')}"
+                status = "clash" if clash else "written"
+                if not isinstance(text, str):
+                    status = "no text"
+                elif store.get_file_info(target).type != pafs.FileType.NotFound:
+                    status = "skipped"
+                else:
+                    store.create_dir(os.path.dirname(target), recursive=True)
+                    part = f"{target}.part-{uuid.uuid4().hex}"
+                    with store.open_output_stream(part) as fh:
+                        fh.write(text.encode("utf-8"))
+                    store.move(part, target)
+                out.append((path, target, status))
             yield pd.DataFrame(out, columns=["path", "txt_file", "status"])
-    return df.select("path", "txt_path", "text").mapInPandas(
-        run, "path string, txt_file string, status string")
+
+    texts = df.select("path", "txt_path", "text")
+    shared = texts.groupBy(F.col("txt_path").alias("_txt")).agg(
+        F.min("path").alias("_first"), F.count_distinct("path").alias("_n")).where("_n > 1")
+    named = texts.join(shared, F.col("txt_path") == F.col("_txt"), "left").select(
+        "path", "txt_path", F.coalesce(F.col("path") != F.col("_first"), F.lit(False)).alias("clash"), "text")
+    return named.mapInPandas(run, "path string, txt_file string, status string")

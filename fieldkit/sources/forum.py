@@ -17,7 +17,7 @@ from ..functions.text import clean_text
 SITE = "https://forum.example"
 
 POST = T.StructType([
-    T.StructField("id", T.StringType()),
+    T.StructField("id", T.VariantType()),
     T.StructField("permalink", T.StringType()),
     T.StructField("title", T.StringType()),
     T.StructField("selftext", T.StringType()),
@@ -40,8 +40,9 @@ PAYLOAD = T.StructType([
 
 
 def parses(payload) -> "F.Column":
-    """True when the payload is a JSON object."""
-    return F.json_object_keys(payload).isNotNull()
+    """True when the payload is one JSON object and nothing else."""
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    return F.json_object_keys(payload).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def flatten_listings(listings: DataFrame) -> DataFrame:
@@ -61,4 +62,6 @@ def flatten_listings(listings: DataFrame) -> DataFrame:
         F.concat(F.lit("forum:r/"), F.col("community")).alias("source_name"),
         url.alias("url"), clean_text(post["title"]).alias("title"),
         clean_text(post["selftext"]).alias("text"),
-        post["id"].alias("post_id"), "fetched_at")
+        # An id that is a number, say, is no post id.
+        F.when(F.schema_of_variant(post["id"]) == "STRING", F.try_variant_get(post["id"], "$", "string"))
+        .alias("post_id"), "fetched_at")

@@ -11,7 +11,7 @@ from ..functions.text import word_count
 from ..operators.upsert import write_batch_output
 from ..plans.corpus import CORPUS_COLUMNS, ingest_status
 from ..sources import forum, web
-from .runner import run_available
+from .runner import landed_rows, run_available
 
 PAGES_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()), T.StructField("source_name", T.StringType()),
@@ -46,8 +46,5 @@ def run_corpus_streams(spark: SparkSession, pages_landing: str, listings_landing
         write_batch_output(ingest_status(empty_pages, batch), f"{root}/status",
                                 f"forum-{batch_id}")
 
-    pages = spark.readStream.schema(PAGES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(pages_landing)
-    listings = (spark.readStream.schema(LISTINGS_SCHEMA).option("maxFilesPerTrigger", 1)
-                .parquet(listings_landing))
-    run_available(pages, pages_batch, f"{root}/_progress_pages")
-    run_available(listings, listings_batch, f"{root}/_progress_listings")
+    run_available(landed_rows(spark, pages_landing, PAGES_SCHEMA), pages_batch, f"{root}/_progress_pages")
+    run_available(landed_rows(spark, listings_landing, LISTINGS_SCHEMA), listings_batch, f"{root}/_progress_listings")

@@ -1,52 +1,29 @@
-"""Streams of landed files: claims CSV files, stored page fetches and forum
-listings, and paged documents.  Each micro-batch writes its rows into its own
-batch partition (a replayed batch overwrites itself), so outputs hold every
-input exactly once across stops and restarts."""
+"""Streams of stored files: claims CSV files and paged documents.
+
+Files arrive as rows of Parquet files (path, modified_at, content), so that an empty
+file is a row like any other.  Each micro-batch writes its rows under its own batch id,
+and readers take each batch once, so outputs hold every input exactly once across stops
+and restarts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..operators.upsert import read_batch_outputs, write_batch_output
+from ..session import materialize
 from ..sources import claims as C
 from ..sources import documents as D
-from .runner import run_available
-
-BINARY_FILE_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType(), False),
-    T.StructField("modificationTime", T.TimestampType(), False),
-    T.StructField("length", T.LongType(), False),
-    T.StructField("content", T.BinaryType(), True),
-])
-
-
-def binary_file_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """Files under ``landing`` as they appear, oldest first, one per batch."""
-    return (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .option("maxFilesPerTrigger", 1).load(landing))
-
-
-def relative_path(landing: str) -> "F.Column":
-    """The file's path below the landing folder."""
-    prefix = landing.rstrip("/") + "/"
-    path = F.regexp_replace(F.col("path"), "^file:", "")
-    return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+from .runner import landed_rows, run_available
 
 
 def run_claims_stream(spark: SparkSession, landing: str, root: str) -> None:
     """Parse each landed claims file into ``root/claims`` and its rejected
     records into ``root/quarantine``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select(relative_path(landing).alias("path"),
-                             F.col("modificationTime").alias("modified_at"),
-                             F.col("content").cast("string").alias("content"))
-        parsed = C.parse_claims(files)
+        parsed = materialize(C.parse_claims(batch), "parsed-claims")
         write_batch_output(C.claims_table(parsed), f"{root}/claims", f"b{batch_id}")
         write_batch_output(C.quarantined_claims(parsed), f"{root}/quarantine", f"b{batch_id}")
-    run_available(binary_file_stream(spark, landing), handle, f"{root}/_progress")
+    run_available(landed_rows(spark, landing, C.FILE_SCHEMA), handle, f"{root}/_progress")
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
@@ -55,16 +32,13 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_document_stream(spark: SparkSession, landing: str, fragments: DataFrame,
-                        root: str, text_root: str, path_prefix: str = "") -> None:
+                        root: str, text_root: str) -> None:
     """Extract each landed document's text (recognised fragments for blank
     ones), write its text file once under ``text_root`` and its row to
-    ``root/documents``.  A document's path is ``path_prefix`` followed by its
-    path below the landing folder."""
+    ``root/documents``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select(F.concat(F.lit(path_prefix), relative_path(landing)).alias("path"),
-                             F.col("modificationTime").alias("modified_at"), "content")
-        docs = D.with_ocr_fallback(D.document_texts(files), fragments)
-        docs = docs.select("path", "txt_path", "n_pages", "needs_ocr", "text", "error")
+        docs = D.with_ocr_fallback(D.document_texts(batch), fragments)
+        docs = materialize(docs.select("path", "txt_path", "n_pages", "needs_ocr", "text", "error"), "texts")
+        write_batch_output(D.write_text_files(docs, text_root), f"{root}/written", f"b{batch_id}")
         write_batch_output(docs, f"{root}/documents", f"b{batch_id}")
-        D.write_text_files(docs, text_root).count()
-    run_available(binary_file_stream(spark, landing), handle, f"{root}/_progress")
+    run_available(landed_rows(spark, landing, D.FILE_SCHEMA), handle, f"{root}/_progress")

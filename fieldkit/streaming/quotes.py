@@ -16,7 +16,7 @@ from ..operators.strategies import MovingAverageCrossover
 from ..operators.upsert import KeyedTable, write_batch_output
 from ..sources.quotes import (CLEAN_COLUMNS, QUOTES_SCHEMA, clean_quotes, quarantine_quotes,
                               usable_price)
-from .runner import run_available
+from .runner import landed_rows, run_available
 
 SIGNAL_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("ts", T.TimestampNTZType()),
@@ -62,12 +62,6 @@ def _read_months(clean: KeyedTable, pairs: DataFrame) -> DataFrame:
     return rows.join(pairs.select("symbol", "month"), ["symbol", "month"], "left_semi").drop("month")
 
 
-def feed_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """Feed files in arrival order, one file per micro-batch."""
-    return (spark.readStream.schema(QUOTES_SCHEMA).option("maxFilesPerTrigger", 1)
-            .parquet(landing))
-
-
 def _merge_batch(spark, root, batch: DataFrame, batch_id: int) -> DataFrame:
     rows = batch.select(*CLEAN_COLUMNS)
     clean_table(spark, root).merge(clean_quotes(rows), [f"b{batch_id}"], force=True)
@@ -80,7 +74,7 @@ def run_clean_stream(spark: SparkSession, landing: str, root: str) -> None:
     each batch go to ``root/quarantine``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         _merge_batch(spark, root, batch, batch_id)
-    run_available(feed_stream(spark, landing), handle, f"{root}/_progress_clean")
+    run_available(landed_rows(spark, landing, QUOTES_SCHEMA), handle, f"{root}/_progress_clean")
 
 
 def run_signal_stream(spark: SparkSession, landing: str, root: str, short: int = 20,
@@ -126,7 +120,7 @@ def run_signal_stream(spark: SparkSession, landing: str, root: str, short: int =
                        F.lit(batch_id).cast("long").alias("version")))
         signal_table(spark, root).merge(out, [f"b{batch_id}"], force=True)
 
-    run_available(feed_stream(spark, landing), handle, f"{root}/_progress_signals")
+    run_available(landed_rows(spark, landing, QUOTES_SCHEMA), handle, f"{root}/_progress_signals")
 
 
 def current_clean(spark: SparkSession, root: str) -> DataFrame:

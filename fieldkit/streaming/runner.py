@@ -1,11 +1,17 @@
-"""Start a stream over what has landed so far and wait for it to finish."""
+"""Read landed files as a stream, and run it over what has landed so far."""
 
 from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+
+def landed_rows(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
+    """Rows of the Parquet files in ``landing``, oldest files first."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
 def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None],
