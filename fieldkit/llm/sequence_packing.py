@@ -139,23 +139,25 @@ def complete_bins(lengths: np.ndarray, limit: int, effort: int = 200) -> tuple[n
     while sizes:
         largest = sizes[-1]
         best, waste, nodes = (), limit - largest, 0
-        # Depth first, larger pieces first: the first leaf is the best-fit filling.
-        stack = [((), limit - largest, largest)]
+        # Depth first, larger pieces first: the first leaf is the best-fit filling.  An entry
+        # stands for all fillings that go on with one of the first ``end`` lengths.
+        stack = [((), limit - largest, len(sizes))]
         while stack and waste and nodes < effort:
-            chosen, room, top = stack.pop()
+            chosen, room, end = stack.pop()
+            k = min(end, bisect_right(sizes, room)) - 1
+            while k >= 0 and len(by_length[sizes[k]]) - (sizes[k] == largest) - chosen.count(sizes[k]) <= 0:
+                k -= 1
+            if k < 0:
+                continue
             nodes += 1
+            # A filling is dominated if a piece in it could give way to a larger one that is
+            # left; with two pieces of half the room or less, it is not.
+            if 2 * sizes[0] <= room:
+                stack.append((chosen, room, k))
+            chosen, room = (*chosen, sizes[k]), room - sizes[k]
             if room < waste:
                 best, waste = chosen, room
-            end = bisect_right(sizes, min(room, top))
-            branches = []
-            for k in range(end - 1, max(-1, end - 5), -1):
-                size = sizes[k]
-                left = len(by_length[size]) - (size == largest) - chosen.count(size)
-                # A filling is dominated if a piece in it could give way to a larger one;
-                # with two pieces of half the room or less, it is not.
-                if left > 0 and (k == end - 1 or 2 * sizes[0] <= room):
-                    branches.append(((*chosen, size), room - size, size))
-            stack.extend(reversed(branches))
+            stack.append((chosen, room, k + 1))
         at = 0
         for size in (largest, *best):
             i = by_length[size].pop()

@@ -44,7 +44,7 @@ def test_round_trip(spark, tokenizer_path):
     assert len(ends) <= 1 + 1.02 * sum(r.length for r in got) / limit
 
 
-@pytest.mark.parametrize("lengths,fewest", [([6, 5, 5, 4], 2), ([7, 6, 4, 3], 2), ([10], 1), ([5, 5, 5, 5, 1], 3), ([4, 4, 3, 3, 3, 3], 2), ([], 0)])
+@pytest.mark.parametrize("lengths,fewest", [([5, 4], 1), ([6, 5, 5, 4], 2), ([7, 6, 4, 3], 2), ([10], 1), ([5, 5, 5, 5, 1], 3), ([4, 4, 3, 3, 3, 3], 2), ([], 0)])
 def test_few_bins(lengths, fewest):
     bins, _ = complete_bins(np.array(lengths, dtype=np.int64), 10)
     assert len(set(bins.tolist())) == fewest
