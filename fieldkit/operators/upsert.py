@@ -144,10 +144,10 @@ def write_batch_output(df: DataFrame, path: str, batch_id: str) -> None:
     df.write.mode("errorifexists").parquet(target)
 
 
-def read_batch_outputs(spark: SparkSession, path: str, schema: T.StructType | None = None
-                       ) -> DataFrame:
+def read_batch_outputs(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                       every_attempt: bool = False) -> DataFrame:
     """Every batch's rows once: one completed attempt per batch (the first by
-    name), so replayed batches are not counted twice."""
+    name), so replayed batches are not counted twice; or the rows of every attempt."""
     chosen = []
     for d in sorted(list_dirs(spark, path)):
         if not d.startswith("batch_id="):
@@ -155,7 +155,7 @@ def read_batch_outputs(spark: SparkSession, path: str, schema: T.StructType | No
         attempts = sorted(a for a in list_dirs(spark, f"{path}/{d}")
                           if path_exists(spark, f"{path}/{d}/{a}/_SUCCESS"))
         if attempts:
-            chosen.append(f"{path}/{d}/{attempts[0]}")
+            chosen += [f"{path}/{d}/{a}" for a in (attempts if every_attempt else attempts[:1])]
     if not chosen:
         if schema is None:
             raise ValueError(f"no completed batches under {path}")

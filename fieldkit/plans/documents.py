@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import clean_text as clean, split_lines, word_count as words
 from ..sources import documents as D
-from ..operators.upsert import write_batch_output
+from ..operators.upsert import read_batch_outputs, write_batch_output
 from ..session import materialize, scratch_dir
 from ._io import table
 
@@ -38,7 +38,8 @@ def document_text_extract(spark: SparkSession, base_dir: str, out: str | None =
     fresh folder by default) and what became of it to ``out/written``; return the texts."""
     out = out or scratch_dir(spark, "document-texts")
     texts = materialize(extracted_texts(spark, base_dir), "texts")
-    write_batch_output(D.write_text_files(texts, f"{out}/texts"), f"{out}/written", "all")
+    earlier = read_batch_outputs(spark, f"{out}/written", D.WRITTEN_SCHEMA, every_attempt=True)
+    write_batch_output(D.write_text_files(texts, f"{out}/texts", earlier), f"{out}/written", "all")
     return texts
 
 

@@ -26,6 +26,11 @@ FILE_SCHEMA = T.StructType([
     T.StructField("modified_at", T.TimestampType()),
     T.StructField("content", T.BinaryType()),
 ])
+WRITTEN_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("txt_file", T.StringType()),
+    T.StructField("status", T.StringType()),
+])
 FORM_FEED = "\f"
 
 
@@ -112,13 +117,14 @@ def with_ocr_fallback(docs: DataFrame, fragments: DataFrame) -> DataFrame:
     ).drop("_ocr")
 
 
-def write_text_files(df: DataFrame, root: str) -> DataFrame:
+def write_text_files(df: DataFrame, root: str, earlier: DataFrame | None = None) -> DataFrame:
     """Write each row's ``text`` as a UTF-8 file at ``root/txt_path``.
 
     ``root`` may be in any store that pyarrow can open; on a cluster it must be shared.
     Files are written once: one already present is left alone, so a restarted run skips
-    documents it wrote before.  Of documents with one ``txt_path``, the first by path is
-    written there, and the others under their whole path with '.txt' behind it.  Returns
+    documents it wrote before.  Of documents with one ``txt_path``, the one that ``earlier``
+    (rows that former calls returned) names for that file is written there, or else the first
+    by path, and the others under their whole path with '.txt' behind it.  Returns
     (path, txt_file, status) with status 'written', 'skipped', 'clash' (written under the
     other name) or 'no text'."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,8 +148,12 @@ def write_text_files(df: DataFrame, root: str) -> DataFrame:
             yield pd.DataFrame(out, columns=["path", "txt_file", "status"])
 
     texts = df.select("path", "txt_path", "text")
-    shared = texts.groupBy(F.col("txt_path").alias("_txt")).agg(
-        F.min("path").alias("_first"), F.count_distinct("path").alias("_n")).where("_n > 1")
-    named = texts.join(shared, F.col("txt_path") == F.col("_txt"), "left").select(
+    first = texts.groupBy(F.col("txt_path").alias("_txt")).agg(F.min("path").alias("_first"))
+    if earlier is not None:
+        base = pafs.FileSystem.from_uri(root)[1]
+        owners = earlier.where("status <> 'no text'").groupBy(F.col("txt_file").alias("_file")).agg(F.min("path").alias("_owner"))
+        target = F.concat(F.lit(f"{base}/"), F.ltrim(F.col("_txt"), F.lit("/")))
+        first = first.join(owners, target == F.col("_file"), "left").select("_txt", F.coalesce("_owner", "_first").alias("_first"))
+    named = texts.join(first, F.col("txt_path") == F.col("_txt"), "left").select(
         "path", "txt_path", F.coalesce(F.col("path") != F.col("_first"), F.lit(False)).alias("clash"), "text")
-    return named.mapInPandas(run, "path string, txt_file string, status string")
+    return named.mapInPandas(run, WRITTEN_SCHEMA)

@@ -39,6 +39,7 @@ def run_document_stream(spark: SparkSession, landing: str, fragments: DataFrame,
     def handle(batch: DataFrame, batch_id: int) -> None:
         docs = D.with_ocr_fallback(D.document_texts(batch), fragments)
         docs = materialize(docs.select("path", "txt_path", "n_pages", "needs_ocr", "text", "error"), "texts")
-        write_batch_output(D.write_text_files(docs, text_root), f"{root}/written", f"b{batch_id}")
+        earlier = read_batch_outputs(spark, f"{root}/written", D.WRITTEN_SCHEMA, every_attempt=True)
+        write_batch_output(D.write_text_files(docs, text_root, earlier), f"{root}/written", f"b{batch_id}")
         write_batch_output(docs, f"{root}/documents", f"b{batch_id}")
     run_available(landed_rows(spark, landing, D.FILE_SCHEMA), handle, f"{root}/_progress")

@@ -5,6 +5,7 @@ import csv
 import io
 import os
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from fieldkit.sources import claims as C
 from fieldkit.sources import documents as D
 from fieldkit.sources import forum
 from fieldkit.sources.sinks import read_csv
+from fieldkit.streaming.files import run_document_stream
 
 
 def same(a, b):
@@ -69,6 +71,17 @@ def test_documents_with_one_text_path_both_keep_their_text(spark, tmp_path):
     assert {r.status for r in D.write_text_files(docs, str(tmp_path)).collect()} == {"skipped"}
 
 
+def test_documents_of_two_waves_with_one_text_path_both_keep_their_text(spark, tmp_path):
+    fragments = spark.createDataFrame([], "path string, page_no int, seq int, text string")
+    for wave, path in enumerate(["a/x.pdf", "a/x.PDF", "a/x.pdf"]):
+        files = spark.createDataFrame([(path, datetime(2024, 1, 1 + wave), path.encode())], D.FILE_SCHEMA)
+        files.write.mode("append").parquet(str(tmp_path / "landing"))
+        run_document_stream(spark, str(tmp_path / "landing"), fragments, str(tmp_path / "out"), str(tmp_path / "texts"))
+    got = read_batch_outputs(spark, str(tmp_path / "out" / "written")).collect()
+    assert sorted((r.path, r.status) for r in got) == [("a/x.PDF", "clash"), ("a/x.pdf", "skipped"), ("a/x.pdf", "written")]
+    assert all(open(r.txt_file).read() == r.path for r in got)
+
+
 def test_records_are_cut_as_by_pythons_csv_module(spark):
     """Made-up records with stray, doubled and unclosed quotes."""
     rng = random.Random(1)
