@@ -15,8 +15,12 @@ from fieldkit.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and those without a letter."""
+    """Drop documents in which no language can be told: null texts and those without a letter.
+
+    Where no document has a language label to learn from, every text with a letter stays."""
     model = language_id.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = docs.withColumn("_language", language_id.predict_language(F.col("text"), model))
     return judged.where(F.col("_language.lang") != language_id.UNKNOWN).select(*docs.columns)
 

@@ -23,3 +23,10 @@ def test_stages(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path))
     ids = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
     assert ids and not ids & {1000, 1001, 1002, 1003}
+
+
+def test_unlabelled_documents_stay(spark):
+    made, to_df = documents(spark)
+    bare = [(r[0], r[1], None, *r[3:]) for r in made]
+    kept = corpus_pipeline.keep_known_languages(spark, to_df(bare), "")
+    assert sorted(map(str, kept.collect())) == sorted(map(str, to_df([r for r in bare if any(c.isalpha() for c in r[1] or "")]).collect()))
