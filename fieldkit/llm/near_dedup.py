@@ -11,9 +11,11 @@ One hash function orders all shingles, and a document's sketch is its smallest h
 3. The sketch of the union estimates the overlap and drops pairs that are far from it.
 4. What is left is compared on the full texts.
 5. Links are followed to the smallest id that can be reached.
-6. The lists are then read again, twice, with the groups found so far.  Neighbours of one
-   group count as one or two, and a document meets those of other groups that stand
-   further away.  Lists with up to five documents left are compared in full that way.
+6. The lists are read again with the groups found so far, with neighbours further away.
+7. An exact search finds every link between groups that is still missing.  All shingles get
+   one order, common ones last.  Two sets that are alike enough must share a shingle near
+   the start of both, so documents meet in the lists of their first shingles, and only if
+   what follows there is enough for the overlap.  Members of one group don't meet again.
 """
 
 from __future__ import annotations
@@ -27,13 +29,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldkit.llm.components import smallest_reachable
-from fieldkit.session import materialize
+from fieldkit.session import bounded_broadcast, materialize
 
 SKETCH = 32
-# How far apart in a list documents may meet, and in how many lists of each.  The first
-# searches put most of a large group together, so that its members don't all meet in the last.
-SEARCHES = (((1,), 6), ((1, 2, 3, 4), SKETCH), (tuple(sorted({round(5 * 1.06**k) for k in range(60)})), SKETCH))
-TURNS = 5  # of the distances from 5 up, each list uses every fifth, so that partners differ from list to list
+# How far apart in a list documents may meet, and in how many lists of each.  These searches
+# put most of a large group together, so that its members don't all meet in the exact one.
+SEARCHES = (((1,), 6), ((1, 2, 3, 4), SKETCH))
+SAMPLED = 16  # one document in so many tells which shingles are common
+COMMON = 1 << 17  # shingles at most
+BLOCK = 1000  # rows of a long list that one task compares with the whole list
 ESTIMATE_SLACK = 0.4  # a pair at the threshold falls below its estimate by this much once in ten million
 
 _U = np.uint64
@@ -87,25 +91,51 @@ def shingle_hashes(text: bytes, size: int) -> np.ndarray:
     return np.unique(shingle >> _U(1)).view(np.int64)
 
 
-def sketch_documents(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``n`` shingles, ``set_a`` and ``set_b`` (a 128-bit sum over the set) and ``sketch``."""
+def common_shingles(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> np.ndarray:
+    """Hashes of the shingles that a sample of the documents has most often, rarer ones first."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch["text"].cast(pa.large_binary()):
+                yield pa.RecordBatch.from_arrays([pa.array(shingle_hashes(text.as_py() or b"", shingle_words))], ["shingle"])
+
+    sample = docs.where(F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(SAMPLED)) == 0).select(F.col(text_col).alias("text"))
+    often = sample.mapInArrow(shingles, "shingle long").groupBy("shingle").count().where("count > 2").orderBy(F.desc("count"), "shingle").limit(COMMON)
+    return often.select("shingle").toPandas()["shingle"].to_numpy(np.int64)[::-1]
+
+
+def sketch_documents(docs: DataFrame, shingle_words: int, similarity: int, common: np.ndarray, id_col: str, text_col: str) -> DataFrame:
+    """``id``, ``n`` shingles, ``set_a`` and ``set_b`` (a 128-bit sum over the set), ``sketch`` and ``firsts``.
+
+    ``firsts`` are the first shingles in an order that puts the ``common`` ones last: as many
+    as a set may have before the first one that it shares with a set that is alike enough."""
+    order = np.argsort(common)
+    ordered = np.append(common[order], np.int64(-1))
+
+    def firsts_of(h: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(ordered[:-1], h)
+        is_common = ordered[at] == h
+        return np.concatenate([h[~is_common], common[np.sort(order[at[is_common]])]])[:len(h) + 1 + -similarity * len(h) // 100]
+
+    def lists(arrays: list[np.ndarray]) -> pa.ListArray:
+        offsets = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*arrays, np.zeros(0, np.int64)])))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, sums, sketches = [], [], []
+            n, sums, sketches, firsts = [], [], [], []
             for text in batch["text"].cast(pa.large_binary()):
                 h = shingle_hashes(text.as_py() or b"", shingle_words)
                 n.append(len(h))
                 sums.append((int(h.sum()), int(_mix(h.view(np.uint64) + _U(1)).sum().view(np.int64))) if len(h) else (0, 0))
                 sketches.append(h[:SKETCH])
-            offsets = np.concatenate([[0], np.cumsum([len(s) for s in sketches])]).astype(np.int32)
-            hashes = np.concatenate([*sketches, np.zeros(0, np.int64)])
+                firsts.append(firsts_of(h) if len(h) else h)
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(n, pa.int64()), pa.array([a for a, _ in sums], pa.int64()), pa.array([b for _, b in sums], pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes))], ["id", "n", "set_a", "set_b", "sketch"])
+                 lists(sketches), lists(firsts)], ["id", "n", "set_a", "set_b", "sketch", "firsts"])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        sketch, "id long, n long, set_a long, set_b long, sketch array<long>")
+        sketch, "id long, n long, set_a long, set_b long, sketch array<long>, firsts array<long>")
 
 
 def _neighbours(similarity: int, gaps: tuple[int, ...]):
@@ -121,12 +151,10 @@ def _neighbours(similarity: int, gaps: tuple[int, ...]):
             differs = (rows[0, 1:] != rows[0, :-1]) | (rows[3, 1:] != rows[3, :-1])
             rows = rows[:, np.append(True, differs) | np.append(differs, True)]
             found = [np.zeros((0, 2), dtype=np.int64)]
-            for turn, gap in enumerate(gaps):
+            for gap in gaps:
                 if gap < rows.shape[1]:
                     x, y = rows[:, :-gap], rows[:, gap:]
                     alike = (x[0] == y[0]) & (x[3] != y[3]) & (100 * np.minimum(x[2], y[2]) >= similarity * np.maximum(x[2], y[2]))
-                    if gap >= 5:
-                        alike &= x[0] % TURNS == turn % TURNS
                     x, y = x[1][alike], y[1][alike]
                     found.append(np.stack([np.minimum(x, y), np.maximum(x, y)], axis=1))
             pairs = np.unique(np.concatenate(found), axis=0)
@@ -152,6 +180,26 @@ def candidate_pairs(sketches: DataFrame, similarity: int, gaps: tuple[int, ...],
     return dealt.mapInArrow(_neighbours(similarity, gaps), "a long, b long").distinct()
 
 
+def missing_pairs(classes: DataFrame, similarity: int) -> DataFrame:
+    """All pairs ``a`` < ``b`` of different ``group`` whose sets may be alike enough, each by the first shingle they share."""
+    rows = classes.select("id", "n", "group", "firsts", F.posexplode("firsts").alias("at", "list")).select(
+        "list", "id", "group", (F.col("n") - F.col("at")).alias("left"), "n", F.when(F.col("at") > 0, F.get("firsts", F.col("at") - 1)).alias("before"))
+    # Where all rows of a list share the shingle before, they have met there already.
+    met = F.count("before") == F.count("*")
+    lists = rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), (F.min("group") < F.max("group")).alias("mixed"),
+                                     (met & (F.min("before") == F.max("before"))).alias("met"))
+    lists = materialize(lists.where("mixed and not coalesce(met, false)").select("list", "blocks"), "mixed-lists")
+    rows = materialize(rows.join(bounded_broadcast(lists), "list"), "list-rows")
+    # Each row of a long list is in one block on the left and in all blocks on the right.
+    x = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).drop("blocks").alias("x")
+    y = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks").alias("y")
+    enough = F.least("x.left", "y.left") * (100 + similarity) >= similarity * (F.col("x.n") + F.col("y.n"))
+    first = F.col("x.before").isNull() | F.col("y.before").isNull() | (F.col("x.before") != F.col("y.before"))
+    return (x.join(y, (F.col("x.list") == F.col("y.list")) & (F.col("x.block") == F.col("y.block")) & (F.col("x.id") < F.col("y.id"))
+                   & (F.col("x.group") != F.col("y.group")) & enough & first)
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+
+
 def _maybe_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """``rows`` without most of those whose ``id`` is not in ``ids``, so that a join moves less.
 
@@ -173,7 +221,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, similarity: int =
     lead to, itself included) and ``kept`` (whether that is its own).
 
     Two documents are linked if their shingle sets have at least ``similarity`` percent of
-    their union in common; the lists are laid out for 70 and more.  Texts that are null or
+    their union in common; the neighbour searches are laid out for 70 and more, the exact one for any.  Texts that are null or
     have no words are linked with nothing.  Repeated ids share their component."""
 
     @F.pandas_udf("boolean")
@@ -187,15 +235,17 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, similarity: int =
             out.append(both > 0 and 100 * both >= similarity * (len(x) + len(y) - both))
         return pd.Series(out, dtype=bool)
 
-    sketches = materialize(sketch_documents(docs, shingle_words, id_col, text_col), "sketches")
+    sketches = materialize(sketch_documents(docs, shingle_words, similarity, common_shingles(docs, shingle_words, id_col, text_col), id_col, text_col), "sketches")
     same_set = ["n", "set_a", "set_b"]
-    classes = materialize(sketches.where("n > 0 and id is not null").groupBy(*same_set, "sketch").agg(F.min("id").alias("id"), F.count("*").alias("members")), "set-classes")
+    classes = materialize(sketches.where("n > 0 and id is not null").groupBy(*same_set, "sketch", "firsts").agg(F.min("id").alias("id"), F.count("*").alias("members")), "set-classes")
     sketch_a, sketch_b = (classes.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
     shared, union = F.array_intersect("sketch_a", "sketch_b"), F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     estimate = F.size(F.array_intersect(union, shared)) / F.size(union)
 
-    def links(pairs: DataFrame) -> DataFrame:
-        likely = materialize(pairs.join(sketch_a, "a").join(sketch_b, "b").where(estimate >= similarity / 100 - ESTIMATE_SLACK).select("a", "b"), "likely-pairs")
+    def likely_among(pairs: DataFrame) -> DataFrame:
+        return materialize(pairs.join(sketch_a, "a").join(sketch_b, "b").where(estimate >= similarity / 100 - ESTIMATE_SLACK).select("a", "b"), "likely-pairs")
+
+    def links(likely: DataFrame) -> DataFrame:
         needed = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
         texts = _maybe_among(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), needed)
         # An inner join: Spark would move a semi join in front of the sieve, and then every text.
@@ -204,10 +254,14 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, similarity: int =
                 .join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b").where(similar("text_a", "text_b")).select("a", "b"))
 
     near = tried = docs.sparkSession.createDataFrame([], "a long, b long")
+
+    def grouped() -> DataFrame:
+        return classes.join(near.withColumnsRenamed({"a": "id", "b": "root"}), "id", "left").withColumn("group", F.coalesce("root", "id"))
+
     for gaps, lists in SEARCHES:
-        grouped = classes.join(near.withColumnsRenamed({"a": "id", "b": "root"}), "id", "left").withColumn("group", F.coalesce("root", "id"))
-        pairs = materialize(candidate_pairs(grouped, similarity, gaps, lists).join(tried, ["a", "b"], "left_anti"), "pairs")
-        near, tried = smallest_reachable(near.unionByName(links(pairs))), tried.unionByName(pairs)
+        pairs = materialize(candidate_pairs(grouped(), similarity, gaps, lists).join(tried, ["a", "b"], "left_anti"), "pairs")
+        near, tried = smallest_reachable(near.unionByName(links(likely_among(pairs)))), tried.unionByName(pairs)
+    near = smallest_reachable(near.unionByName(links(materialize(missing_pairs(grouped(), similarity), "missing-pairs"))))
     roots = near.withColumnsRenamed({"a": "first", "b": "root"})
     copies = classes.select(*(F.col(c).alias(f"of_{c}") for c in same_set), F.col("id").alias("first"), "members").join(roots, "first", "left").where("members > 1 or root is not null")
     found = sketches.join(copies, [F.col(c) == F.col(f"of_{c}") for c in same_set], "left")

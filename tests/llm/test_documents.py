@@ -5,6 +5,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from fieldkit.llm import content_dedup, host_quality, near_dedup, source_mix
@@ -103,6 +104,21 @@ def test_many_near_copies_form_one_group(spark):
     assert all(r.kept for r in got if r.doc_id >= 1000)
 
 
+def test_pairs_on_a_shared_template_are_linked(spark):
+    """Most of a pair's union is a template that thousands of texts share; the texts of others are below the threshold."""
+    template = [f"t{i}" for i in range(77)]
+    own = [[f"o{i % 1500}x{k}" for k in range(4)] + [f"p{i}x{k}" for k in range(10 if i % 1500 < 800 else 14)] for i in range(3000)]
+    made = [(i, " ".join(template + words)) for i, words in enumerate(own)]
+    got = near_dedup.find_near_copies(spark.createDataFrame(made, "doc_id long, text string"), shingle_words=1).collect()
+    sets = np.zeros((len(made), len(names := {w: k for k, w in enumerate({w for _, t in made for w in t.split()})})), dtype=np.float32)
+    for i, text in made:
+        sets[i, [names[w] for w in text.split()]] = 1
+    both, size = sets @ sets.T, sets.sum(axis=1)
+    alike = 100 * both >= 80 * (size[:, None] + size - both)
+    assert alike.sum() == 3000 + 1600  # pairs only, so the smallest id alike is that of the group
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(alike.argmax(axis=1).tolist()))
+
+
 def test_mix_reaches_its_targets(rows):
     made, df = rows
     got = source_mix.mix_sources(df).collect()
