@@ -3,6 +3,10 @@
 Passages and templates are normalised alike and compared by the Dice coefficient
 over their sets of word bigrams.  Dice can only reach the threshold if the two sets
 are of similar size, so a passage meets only the templates within those bounds.
+
+A notice may also stand inside a longer line.  A run of words that reaches the threshold
+lacks at most a fixed share of the template's bigrams, so it holds one of any slightly larger
+choice of them.  Where one of these occurs, the words around it are compared, too.
 """
 
 from __future__ import annotations
@@ -36,12 +40,47 @@ def _bigrams(text: Column) -> Column:
         F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))), lambda x, i: F.concat_ws(" ", F.get(w, i), x))))
 
 
+def _in_running_text(text: Column, sized: list[tuple[str, list[str]]], min_dice: float) -> Column:
+    """Matches of about a template's length around the bigrams that tell of it."""
+    signs = {}
+    for name, b in sized:
+        # With c bigrams in common, 2c >= t (c + |B|), so at most |B| - c of the template's are missing.
+        missing = int(len(b) * (1 - min_dice / (2 - min_dice)) + 1e-9)
+        signs[name] = sorted(range(len(b)), key=lambda i, b=b: (-len(b[i]), i))[:missing + 1]
+    telling = F.array(*map(F.lit, sorted({b[i] for name, b in sized for i in signs[name]})))
+
+    def around(words: Column) -> Column:
+        plain = F.transform(words, lambda w: F.lower(F.regexp_extract(w, r"^[\p{L}\p{N}]+", 0)))
+        pairs = bind(plain, lambda w: F.transform(F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))), lambda x, i: F.concat_ws(" ", F.get(w, i), x)))
+        return bind(pairs, lambda p: bind(F.array_intersect(p, telling), lambda seen: bind(
+            F.filter(F.transform(p, lambda x, i: F.struct(x.alias("pair"), i.alias("at"))), lambda x: F.array_contains(seen, x["pair"])),
+            lambda hits: F.flatten(F.array(*(matches(words, p, seen, hits, name, b) for name, b in sized))))))
+
+    def matches(words: Column, pairs: Column, seen: Column, hits: Column, name: str, b: list[str]) -> Column:
+        own, places, template = F.array(*(F.lit(b[i]) for i in signs[name])), F.array(*map(F.lit, signs[name])), F.array(*map(F.lit, b))
+        starts = F.array_distinct(F.transform(F.filter(hits, lambda h: F.array_contains(own, h["pair"])),
+                                              lambda h: F.greatest(h["at"] - F.get(places, (F.array_position(own, h["pair"]) - 1).cast("int")), F.lit(0))))
+
+        def compare(at: Column, n: int) -> Column:
+            return bind(F.array_distinct(F.slice(pairs, at + 1, n)), lambda w: F.struct(
+                (2 * F.size(F.array_intersect(w, template)) / (F.size(w) + len(b))).alias("dice"), F.lit(name).alias("id"),
+                F.regexp_replace(F.array_join(F.slice(words, at + 1, n + 1), ""), r"[^\p{L}\p{N}]+$", "").alias("passage")))
+
+        lengths = sorted({len(b), len(b) + len(b) // 4})
+        none = F.array().cast("array<struct<dice:double,id:string,passage:string>>")
+        return F.when(F.arrays_overlap(seen, own), F.flatten(F.transform(starts, lambda at: F.array(*(compare(at, n) for n in lengths))))).otherwise(none)
+
+    found = bind(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0)), around)
+    return F.filter(found, lambda m: m["dice"] >= min_dice)
+
+
 def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, min_dice: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each document: ``licenses``, every template found in it with its best
     ``dice`` and the ``passage`` that gave it, and ``license``, the best of all (null if none).
 
-    Passages are the lines, the paragraphs between blank lines, and the whole text.
+    Passages are the lines, the paragraphs between blank lines, the whole text, and runs of
+    words of about a template's length.
     Null and empty texts hold none.  Equal scores go to the first id in order."""
     spark = docs.sparkSession
     known = spark.createDataFrame([(k, v) for k, v in templates.items()], "id string, text string")
@@ -66,6 +105,8 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, min
     # Words may repeat, so a long passage can have few bigrams; only the distinct count is bounded.
     found = F.flatten(F.transform(passages, best_match)) if sized else F.array().cast("array<struct<dice:double,id:string,passage:string>>")
     found = F.filter(found, lambda m: m["dice"] >= min_dice)
+    if sized:
+        found = F.concat(found, _in_running_text(text, sized, min_dice))
     in_order = F.array_sort(found, lambda a, b: F.when(a["dice"] != b["dice"], F.when(a["dice"] > b["dice"], -1).otherwise(1)).when(a["id"] < b["id"], -1).when(a["id"] > b["id"], 1).otherwise(0))
     first_of_each = bind(in_order, lambda ms: F.filter(ms, lambda m, i: F.array_position(F.transform(ms, lambda x: x["id"]), m["id"]) == i + 1))
     return docs.select(F.col(id_col), first_of_each.alias("licenses")).select(

@@ -49,6 +49,13 @@ def test_licenses(spark):
     assert got[0].dice == 1.0 and got[0].licenses[0].passage == "Released under the MIT license"
 
 
+def test_notices_inside_longer_lines(spark):
+    rows = [(1, "Copyright 2020 X. Released under the MIT License. Contact us."), (2, "word " * 300 + TEMPLATES["BSD-3-Clause"].replace("source", "the source") + " word" * 300), (3, "Released under the moon, the license of poets.")]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.license for r in got] == ["MIT", "BSD-3-Clause", None]
+    assert got[0].licenses[0].passage == "Released under the MIT License"
+
+
 @pytest.fixture
 def pair(spark):
     # Made-up chat turns.
