@@ -56,6 +56,13 @@ def test_notices_inside_longer_lines(spark):
     assert got[0].licenses[0].passage == "Released under the MIT License"
 
 
+def test_each_template_is_told_from_the_others(spark):
+    rows = [(i, f"Some text before. {text} And some after it.", name) for i, (name, text) in enumerate(TEMPLATES.items())]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, name string")).collect()
+    assert [r.license for r in got] == list(TEMPLATES)
+    assert {"AGPL-3.0-header", "BSD-clauses", "CC0-1.0", "GPL-3.0-header", "GPL-3.0-text", "ISC", "LGPL-3.0-header"} <= {r.license for r in got}
+
+
 @pytest.fixture
 def pair(spark):
     # Made-up chat turns.
