@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldkit.llm import content_dedup, host_quality, language_id, license_scan, near_dedup, sequence_packing, source_mix, toxicity, url_rules
+from fieldkit.llm import byte_bpe, content_dedup, host_quality, language_id, lexical_search, license_scan, near_dedup, sequence_packing, source_mix, toxicity, url_rules
 from fieldkit.llm.text import HELD_OUT_FOLD, fold
 
 URL_RULES = (
@@ -78,3 +78,15 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs, and the one to keep."""
     return near_dedup.find_near_copies(_table(spark, tables, "documents"), shingle_words=2)
+
+
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return lexical_search.rank_documents(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of each document's byte-level tokens and of the text that they give back."""
+    encoder = byte_bpe.BytePairEncoder.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    tokens = byte_bpe.encode_documents(_table(spark, tables, "documents"), encoder)
+    return byte_bpe.decode_documents(tokens, encoder).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
