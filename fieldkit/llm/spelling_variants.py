@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from fieldkit.llm.hashing import positions
 from fieldkit.session import materialize
 
-RUN = "[A-Za-zÀ-ÿ]+"
-LOWER = {c: c + 32 for c in range(65, 91)}
+LETTER = "[A-Za-zÀ-ÿ]"
+LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))  # what the bytes of a text become
 DISTINCT = 1 << 17  # different words that a task counts before it hands them on
 SHIFT = 40  # nodes and words are numbered from the partition's number times 2**40
 
@@ -39,14 +39,14 @@ def count_words(docs: DataFrame, text_col: str = "text", min_length: int = 7, mi
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[str] = Counter()
-        runs = re.compile(RUN).findall
+        runs = re.compile(f"{LETTER}{{{min_length},}}").findall
 
         def rows() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
 
         for batch in batches:
             for text in batch["text"].cast(pa.large_binary()):
-                found.update(w for w in runs((text.as_py() or b"").decode("utf-8", "replace").translate(LOWER)) if len(w) >= min_length)
+                found.update(runs((text.as_py() or b"").translate(LOWER).decode("utf-8", "replace")))
                 if len(found) > DISTINCT:
                     yield rows()
                     found.clear()
