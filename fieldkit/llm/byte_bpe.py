@@ -16,7 +16,6 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -125,6 +124,8 @@ class BytePairEncoder:
 
     def encoder(self):
         """A function from a list of texts to their ids in a row and the number of ids of each text."""
+        import regex  # needed for encoding alone
+
         split = regex.compile(self.pattern).findall
         merge = lru_cache(REMEMBERED)(self.merge)
 

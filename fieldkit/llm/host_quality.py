@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldkit.llm.text import bind, words
-from fieldkit.session import materialize
+from fieldkit.session import bounded_broadcast, materialize
 
 WINDOW = 5  # words
 
@@ -94,7 +94,8 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         docs.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), text_measures(F.col(text_col)).alias("m"))
         .select("id", "host", "m.words.*", "m.lines.*", "m.n_symbols"), "text-measures")
     failed = F.expr(" or ".join(f"({test})" for test in DOCUMENT_RULES.values()))
-    judged = measured.join(host_rates(measured), "host", "left")
+    # One number for each host: broadcast if there are few enough, so that a host with many documents isn't one task's.
+    judged = measured.join(bounded_broadcast(materialize(host_rates(measured), "host-rates")), "host", "left")
     return judged.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"),

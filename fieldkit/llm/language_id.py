@@ -29,7 +29,7 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 def _presence(text: str | None, out: np.ndarray) -> bool:
     """Mark the text's n-grams in ``out``; false if it has no letter."""
     letters = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    if not letters:
+    if not any(map(str.isalpha, letters)):  # other numerals than digits are left
         return False
     c = np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
     odd, shift = np.uint64(0x9E3779B97F4A7C15), np.uint64(64 - 15)
@@ -88,14 +88,18 @@ def fit_languages(docs: DataFrame, max_rows: int = 4000, landmarks: int = 400, r
               .mapInPandas(bits, "lang string, bits binary").limit(2 * max_rows).toPandas().sort_values(["lang", "bits"], ignore_index=True))
     if sample.empty:
         return LanguageModel((), np.zeros((BUCKETS, 0), np.float32))
-    x = np.unpackbits(np.stack([np.frombuffer(b, np.uint8) for b in sample["bits"]]), axis=1).astype(np.float32)
-    x /= np.sqrt(x.sum(axis=1, keepdims=True))
+
+    def presence(rows: np.ndarray) -> np.ndarray:
+        x = np.unpackbits(np.stack([np.frombuffer(sample["bits"][i], np.uint8) for i in rows]), axis=1).astype(np.float32)
+        return x / np.sqrt(x.sum(axis=1, keepdims=True))
+
     languages = tuple(sorted(set(sample["lang"])))
     y = (sample["lang"].to_numpy()[:, None] == np.array(languages, dtype=object)).astype(np.float64)
-    marks = x[np.random.default_rng(0).permutation(len(x))[:landmarks]]
-    k = (x @ marks.T).astype(np.float64)
+    marks = presence(np.random.default_rng(0).permutation(len(sample))[:landmarks])
+    # A few texts at a time are unpacked from bits, as all would take half a gigabyte.
+    k = np.concatenate([presence(rows) @ marks.T for rows in np.array_split(np.arange(len(sample)), -(-len(sample) // 256))]).astype(np.float64)
     among = (marks @ marks.T).astype(np.float64)
-    beta = np.linalg.solve(k.T @ k + ridge * len(x) * among / len(marks) + 1e-6 * len(x) * np.eye(len(marks)), k.T @ y)
+    beta = np.linalg.solve(k.T @ k + ridge * len(sample) * among / len(marks) + 1e-6 * len(sample) * np.eye(len(marks)), k.T @ y)
     return LanguageModel(languages, (marks.T @ beta).astype(np.float32))
 
 

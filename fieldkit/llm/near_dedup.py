@@ -16,6 +16,7 @@ One hash function orders all shingles, and a document's sketch is its smallest h
    one order, common ones last.  Two sets that are alike enough must share a shingle near
    the start of both, so documents meet in the lists of their first shingles, and only if
    what follows there is enough for the overlap.  Members of one group don't meet again.
+   Counts of the shingles by bucket rule out most pairs before any text is read.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldkit.llm.components import smallest_reachable
+from fieldkit.llm.hashing import BYTE_VALUES, hash_strings, mix
 from fieldkit.session import bounded_broadcast, materialize
 
 SKETCH = 32
@@ -38,34 +40,14 @@ SEARCHES = (((1,), 6), ((1, 2, 3, 4), SKETCH))
 SAMPLED = 16  # one document in so many tells which shingles are common
 COMMON = 1 << 17  # shingles at most
 BLOCK = 1000  # rows of a long list that one task compares with the whole list
+BUCKETS = 512  # in which the shingles of each set are counted
 ESTIMATE_SLACK = 0.4  # a pair at the threshold falls below its estimate by this much once in ten million
 
 _U = np.uint64
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
-_BYTE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-_BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
-
-
-def _mix(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> _U(30))) * _U(0xBF58476D1CE4E5B9)
-    h = (h ^ (h >> _U(27))) * _U(0x94D049BB133111EB)
-    return h ^ (h >> _U(31))
-
-
-class _Powers:
-    """Powers of an odd number modulo 2**64, as many as the longest word so far needs."""
-
-    def __init__(self) -> None:
-        self.values = np.ones(1, dtype=np.uint64)
-
-    def __call__(self, n: int) -> np.ndarray:
-        if n > len(self.values):
-            self.values = np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(2 * n, 0x100000001B3, dtype=np.uint64))])
-        return self.values
-
-
-_powers = _Powers()
+_FOLDED = BYTE_VALUES.copy()
+_FOLDED[65:91] = _FOLDED[97:123]  # A-Z count as a-z
 
 
 def shingle_hashes(text: bytes, size: int) -> np.ndarray:
@@ -81,13 +63,11 @@ def shingle_hashes(text: bytes, size: int) -> np.ndarray:
         return np.zeros(0, dtype=np.int64)
     lengths = ends - starts
     letters = b[inside[1:-1].view(bool)]
-    firsts = np.cumsum(lengths) - lengths
-    place = np.arange(len(letters)) - np.repeat(firsts, lengths)
-    word = _mix(np.add.reduceat(_BYTE[letters] * _powers(int(lengths.max()) + 1)[place], firsts) + lengths.astype(np.uint64))
+    word = hash_strings(letters, lengths, _FOLDED)
     n = min(size, len(word))
     shingle = np.full(len(word) - n + 1, n, dtype=np.uint64)
     for k in range(n):
-        shingle = _mix(shingle * _U(0x9E3779B97F4A7C15) + word[k:len(word) - n + 1 + k])
+        shingle = mix(shingle * _U(0x9E3779B97F4A7C15) + word[k:len(word) - n + 1 + k])
     return np.unique(shingle >> _U(1)).view(np.int64)
 
 
@@ -105,8 +85,9 @@ def common_shingles(docs: DataFrame, shingle_words: int, id_col: str, text_col:
 
 
 def sketch_documents(docs: DataFrame, shingle_words: int, similarity: int, common: np.ndarray, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``n`` shingles, ``set_a`` and ``set_b`` (a 128-bit sum over the set), ``sketch`` and ``firsts``.
+    """``id``, ``n`` shingles, ``set_a`` and ``set_b`` (a 128-bit sum over the set), ``sketch``, ``firsts`` and ``counts``.
 
+    ``counts`` has one byte for each bucket, the number of shingles that fall into it.
     ``firsts`` are the first shingles in an order that puts the ``common`` ones last: as many
     as a set may have before the first one that it shares with a set that is alike enough."""
     order = np.argsort(common)
@@ -123,19 +104,20 @@ def sketch_documents(docs: DataFrame, shingle_words: int, similarity: int, commo
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, sums, sketches, firsts = [], [], [], []
+            n, sums, sketches, firsts, counts = [], [], [], [], []
             for text in batch["text"].cast(pa.large_binary()):
                 h = shingle_hashes(text.as_py() or b"", shingle_words)
                 n.append(len(h))
-                sums.append((int(h.sum()), int(_mix(h.view(np.uint64) + _U(1)).sum().view(np.int64))) if len(h) else (0, 0))
+                sums.append((int(h.sum()), int(mix(h.view(np.uint64) + _U(1)).sum().view(np.int64))) if len(h) else (0, 0))
                 sketches.append(h[:SKETCH])
                 firsts.append(firsts_of(h) if len(h) else h)
+                counts.append(np.minimum(np.bincount(h % BUCKETS, minlength=BUCKETS), 255).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(n, pa.int64()), pa.array([a for a, _ in sums], pa.int64()), pa.array([b for _, b in sums], pa.int64()),
-                 lists(sketches), lists(firsts)], ["id", "n", "set_a", "set_b", "sketch", "firsts"])
+                 lists(sketches), lists(firsts), pa.array(counts, pa.binary())], ["id", "n", "set_a", "set_b", "sketch", "firsts", "counts"])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        sketch, "id long, n long, set_a long, set_b long, sketch array<long>, firsts array<long>")
+        sketch, "id long, n long, set_a long, set_b long, sketch array<long>, firsts array<long>, counts binary")
 
 
 def _neighbours(similarity: int, gaps: tuple[int, ...]):
@@ -200,15 +182,18 @@ def missing_pairs(classes: DataFrame, similarity: int) -> DataFrame:
             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
 
 
-def _maybe_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose ``id`` is not in ``ids``, so that a join moves less.
+def _may_overlap(similarity: int):
+    """Whether two sets may be alike enough: they share no more than the sum of the smaller counts, bucket by bucket."""
+
+    @F.pandas_udf("boolean")
+    def may_overlap(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
+        x, y = (np.frombuffer(b"".join(c), np.uint8).reshape(-1, BUCKETS) for c in (a, b))
+        least, n_a, n_b = np.minimum(x, y), n_a.to_numpy(), n_b.to_numpy()
+        # A count of 255 stands for any larger one, so where both are full nothing is known.
+        shared = np.where((least == 255).any(axis=1), np.minimum(n_a, n_b), least.sum(axis=1, dtype=np.int64))
+        return pd.Series(shared * (100 + similarity) >= similarity * (n_a + n_b))
 
-    The ids set bits in a table of 2**24, which is broadcast: 2**18 rows at most, whatever
-    the input."""
-    place = F.pmod(F.xxhash64("id"), F.lit(1 << 24))
-    bits = ids.groupBy(F.shiftright(place, 6).alias("_word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(xxhash64(id), 64) as int))")).alias("_bits"))
-    return (rows.withColumn("_word", F.shiftright(place, 6)).join(F.broadcast(bits), "_word")
-            .where(F.getbit("_bits", F.pmod(F.xxhash64("id"), F.lit(64)).cast("int")) == 1).drop("_word", "_bits"))
+    return may_overlap
 
 
 def _shingles(text: str | None, size: int) -> set[tuple[bytes, ...]]:
@@ -237,7 +222,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, similarity: int =
 
     sketches = materialize(sketch_documents(docs, shingle_words, similarity, common_shingles(docs, shingle_words, id_col, text_col), id_col, text_col), "sketches")
     same_set = ["n", "set_a", "set_b"]
-    classes = materialize(sketches.where("n > 0 and id is not null").groupBy(*same_set, "sketch", "firsts").agg(F.min("id").alias("id"), F.count("*").alias("members")), "set-classes")
+    classes = materialize(sketches.where("n > 0 and id is not null").groupBy(*same_set, "sketch", "firsts", "counts").agg(F.min("id").alias("id"), F.count("*").alias("members")), "set-classes")
     sketch_a, sketch_b = (classes.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
     shared, union = F.array_intersect("sketch_a", "sketch_b"), F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     estimate = F.size(F.array_intersect(union, shared)) / F.size(union)
@@ -246,10 +231,9 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, similarity: int =
         return materialize(pairs.join(sketch_a, "a").join(sketch_b, "b").where(estimate >= similarity / 100 - ESTIMATE_SLACK).select("a", "b"), "likely-pairs")
 
     def links(likely: DataFrame) -> DataFrame:
-        needed = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
-        texts = _maybe_among(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), needed)
-        # An inner join: Spark would move a semi join in front of the sieve, and then every text.
-        texts = materialize(texts.join(needed, "id").dropDuplicates(["id"]), "texts-to-compare")
+        needed = bounded_broadcast(materialize(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct(), "ids-to-compare"))
+        texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(needed, "id")
+        texts = materialize(texts.dropDuplicates(["id"]), "texts-to-compare")
         return (likely.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
                 .join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b").where(similar("text_a", "text_b")).select("a", "b"))
 
@@ -261,7 +245,11 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, similarity: int =
     for gaps, lists in SEARCHES:
         pairs = materialize(candidate_pairs(grouped(), similarity, gaps, lists).join(tried, ["a", "b"], "left_anti"), "pairs")
         near, tried = smallest_reachable(near.unionByName(links(likely_among(pairs)))), tried.unionByName(pairs)
-    near = smallest_reachable(near.unionByName(links(materialize(missing_pairs(grouped(), similarity), "missing-pairs"))))
+    # Nearly all pairs of the exact search only share common shingles; their counts tell, and no text moves.
+    counts_a, counts_b = (classes.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("counts").alias(f"counts_{x}")) for x in "ab")
+    missing = materialize(missing_pairs(grouped(), similarity), "missing-pairs")
+    missing = missing.join(counts_a, "a").join(counts_b, "b").where(_may_overlap(similarity)("counts_a", "counts_b", "n_a", "n_b")).select("a", "b")
+    near = smallest_reachable(near.unionByName(links(materialize(missing, "missing-pairs"))))
     roots = near.withColumnsRenamed({"a": "first", "b": "root"})
     copies = classes.select(*(F.col(c).alias(f"of_{c}") for c in same_set), F.col("id").alias("first"), "members").join(roots, "first", "left").where("members > 1 or root is not null")
     found = sketches.join(copies, [F.col(c) == F.col(f"of_{c}") for c in same_set], "left")
@@ -271,5 +259,5 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, similarity: int =
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The documents that ``find_near_copies`` keeps: one of each group, with all columns."""
-    dropped = find_near_copies(docs, id_col=id_col, **options).where("not kept").select(F.col(id_col).alias("_dropped"))
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    dropped = find_near_copies(docs, id_col=id_col, **options).where("not kept").select(F.col(id_col).alias("dropped"))
+    return docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id")).join(dropped, F.col("id") == F.col("dropped"), "left_anti").select("doc.*")

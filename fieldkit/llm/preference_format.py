@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK = 64  # turns
-
 
 def _render(messages: Column) -> Column:
     """Text of the messages and the spans (start, length) that the assistant wrote, in characters."""
@@ -30,13 +28,13 @@ def _render(messages: Column) -> Column:
 
 
 def format_preferences(chosen: DataFrame, rejected: DataFrame, id_col: str = "conv_id", turn_col: str = "turn",
-                       role_col: str = "role", text_col: str = "text") -> DataFrame:
+                       role_col: str = "role", text_col: str = "text", block_turns: int = 64) -> DataFrame:
     """``prompt``, ``chosen`` and ``rejected`` texts with ``chosen_spans`` and ``rejected_spans`` to learn from.
 
     Both inputs hold one row for each turn, and conversations of one id form a pair.
-    An ordinary pair gives one row.  Longer ones go on in further rows, one for each 64
-    turn numbers, in order of ``block``; joined, their texts are the whole.  So no row
-    grows with the length of a conversation.
+    An ordinary pair gives one row.  Longer ones go on in further rows, one for each
+    ``block_turns`` turn numbers, in order of ``block``; joined, their texts are the whole, and
+    ``blocks`` tells how many rows that takes.  So no row grows with the length of a conversation.
 
     Equal conversations are all prompt.  If one lacks the other's id, nothing is shared.
     Turns without a number come first.  Repeated turns (the same number, role and text)
@@ -50,10 +48,10 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, id_col: str = "co
         return F.sort_array(F.collect_set(F.when(F.col("side") == name, F.col("m"))))
 
     turns = side(chosen, "chosen").unionByName(side(rejected, "rejected")).groupBy("pair", "turn").agg(of("chosen").alias("c"), of("rejected").alias("r"))
-    blocks = turns.groupBy("pair", F.greatest(F.floor(F.col("turn") / BLOCK), F.lit(0)).alias("block")).agg(
+    blocks = turns.groupBy("pair", F.greatest(F.floor(F.col("turn") / block_turns), F.lit(0)).alias("block")).agg(
         F.sort_array(F.collect_list(F.struct("turn", "c", "r"))).alias("turns"), F.min(F.when(~F.col("c").eqNullSafe(F.col("r")), F.col("turn"))).alias("split"))
     # The first difference of a pair may lie in an earlier block.
-    splits = blocks.where("split is not null").groupBy(F.col("pair").alias("_pair")).agg(F.min("split").alias("first_split"))
+    splits = blocks.groupBy(F.col("pair").alias("_pair")).agg(F.min("split").alias("first_split"), F.count("*").alias("blocks"))
     blocks = blocks.join(splits, F.col("pair").eqNullSafe(F.col("_pair")), "left")
 
     def part(name: str, shared: bool) -> Column:
@@ -61,6 +59,6 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, id_col: str = "co
         wanted = F.filter("turns", lambda t: F.coalesce(t["turn"] < split, F.lit(True)) == F.lit(shared))
         return _render(F.flatten(F.transform(wanted, lambda t: t[name])))
 
-    return blocks.select("pair", "block", part("c", True).alias("p"), part("c", False).alias("c"), part("r", False).alias("r")).select(
+    return blocks.select("pair", "block", "blocks", part("c", True).alias("p"), part("c", False).alias("c"), part("r", False).alias("r")).select(
         F.col("pair").alias(id_col), "block", F.col("p.text").alias("prompt"), F.col("c.text").alias("chosen"), F.col("c.spans").alias("chosen_spans"),
-        F.col("r.text").alias("rejected"), F.col("r.spans").alias("rejected_spans"))
+        F.col("r.text").alias("rejected"), F.col("r.spans").alias("rejected_spans"), "blocks")

@@ -19,7 +19,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from fieldkit.session import materialize
 
@@ -27,8 +26,9 @@ GROUP = 8192  # pieces
 END = bytes(4)  # id 0 ends a document
 _WORDS_KEPT = 1_500_000
 _AT_ONCE = 1 << 20  # characters
-# Lower-casing and composing characters leave the length of these in UTF-8 as it is.
-_PLAIN = re.compile("[!-~À-ÿ]+")
+_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+# A word of such letters, then marks.  An apostrophe or an underscore may belong to the word.
+_MARKED = re.compile(f"([{_LETTERS}]+)([!-&(-/:-@[-^`{{-~]*)")
 
 
 class WordTokenizer:
@@ -39,33 +39,45 @@ class WordTokenizer:
     a-z share an entry."""
 
     def __init__(self, path: str):
+        from tokenizers import Tokenizer  # needed for packing alone
+
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
         upper, lower = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("QUEUE", "queue"))
         self.fold = bytes.lower if upper == lower else bytes
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
-        for token, i in vocabulary.items():
-            self.n_bytes[i] = len(token.removesuffix("</w>"))
+        # How the model sees each letter, if words of letters reach it whole, and marks behind them apart.
+        alone = ["".join(self._seen(c)) for c in _LETTERS]
+        self.apart = self._seen(_LETTERS + ",") == ["".join(alone), *self._seen(",")]
+        self.letters = dict(zip(map(ord, _LETTERS), alone, strict=True))
+
+    def _seen(self, text: str) -> list[str]:
+        """The pieces of a text that the tokenizer's model gets."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)] if self.tokenizer.pre_tokenizer else [text]
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode a few hundred words in each call, which is several times faster than one, and tell them apart by length."""
-        plain = [bool(_PLAIN.fullmatch(w.decode("utf-8", "replace"))) for w in words]
-        for kind, learn in ((True, self._learn_plain), (False, self._learn_by_place)):
-            chosen = [w for w, p in zip(words, plain, strict=True) if p == kind]
-            for at in range(0, len(chosen), 300):
-                learn(chosen[at:at + 300])
-
-    def _learn_plain(self, words: list[bytes]) -> None:
-        ids = np.array(self.tokenizer.encode(b" ".join(words).decode(), add_special_tokens=False).ids, dtype="<u4")
-        reach, ends = np.cumsum(self.n_bytes[ids]), np.cumsum([len(w) for w in words])
-        last = np.searchsorted(reach, ends)
-        if len(words) and (last[-1] + 1 != len(ids) or (reach[last] != ends).any()):  # tokens that don't spell the words
-            return self._learn_by_place(words)
-        self._keep(words, ids, last + 1)
+        """Words of letters go straight to the model, which is several times faster; marks behind them are words of their own."""
+        model, known, others, marked = self.tokenizer.model, self.known, [], []
+        for word in words:
+            found = _MARKED.fullmatch(word.decode("utf-8", "replace")) if self.apart else None
+            if not found:
+                others.append(word)
+                continue
+            stem, marks = found[1].encode(), found[2].encode()
+            ids = known.get(stem)
+            if ids is None:
+                ids = known[stem] = b"".join(t.id.to_bytes(4, "little") for t in model.tokenize(found[1].translate(self.letters)))
+            if marks:
+                marked.append((word, ids, marks))
+        others += {marks for _, _, marks in marked} - known.keys()
+        for at in range(0, len(others), 300):
+            self._learn_by_place(others[at:at + 300])
+        for word, ids, marks in marked:
+            known[word] = ids + known[marks]
 
     def _learn_by_place(self, words: list[bytes]) -> None:
-        """As above, by the place of each token in the text, which takes twice as long."""
+        """Encode a few hundred words in each call and tell them apart by the place of each token in the text."""
         texts = [w.decode("utf-8", "replace") for w in words]
         found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
         self._keep(words, np.array(found.ids, dtype="<u4"), np.searchsorted([a for a, _ in found.offsets], np.cumsum([len(t) + 1 for t in texts])))
@@ -89,7 +101,7 @@ class WordTokenizer:
 
     def _joined(self, texts: list[list[bytes]]) -> Iterator[bytes]:
         distinct = set().union(*texts)
-        new = distinct - self.known.keys()
+        new = distinct.difference(self.known)
         if len(self.known) + len(new) > _WORDS_KEPT:
             self.known.clear()
             new = distinct
@@ -134,11 +146,12 @@ def complete_bins(lengths: np.ndarray, limit: int, effort: int = 200) -> tuple[n
     by_length: dict[int, list[int]] = {}
     for i in np.argsort(-lengths, kind="stable").tolist():
         by_length.setdefault(int(lengths[i]), []).append(i)
-    sizes = sorted(by_length)  # lengths that are left, ascending
+    sizes, left = sorted(by_length), int(lengths.sum())  # lengths that are left, ascending, and the sum over their pieces
     bins, offsets, number = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64), 0
     while sizes:
         largest = sizes[-1]
         best, waste, nodes = (), limit - largest, 0
+        left -= largest
         # Depth first, larger pieces first: the first leaf is the best-fit filling.  An entry
         # stands for all fillings that go on with one of the first ``end`` lengths.
         stack = [((), limit - largest, len(sizes))]
@@ -147,7 +160,8 @@ def complete_bins(lengths: np.ndarray, limit: int, effort: int = 200) -> tuple[n
             k = min(end, bisect_right(sizes, room)) - 1
             while k >= 0 and len(by_length[sizes[k]]) - (sizes[k] == largest) - chosen.count(sizes[k]) <= 0:
                 k -= 1
-            if k < 0:
+            # No filling from here on holds more than this.
+            if k < 0 or room - min(left - sum(chosen), room // sizes[0] * sizes[k]) >= waste:
                 continue
             nodes += 1
             # A filling is dominated if a piece in it could give way to a larger one that is
@@ -166,6 +180,7 @@ def complete_bins(lengths: np.ndarray, limit: int, effort: int = 200) -> tuple[n
                 del sizes[bisect_right(sizes, size) - 1]
             bins[i], offsets[i] = number, at
             at += size
+        left -= sum(best)
         number += 1
     return bins, offsets
 

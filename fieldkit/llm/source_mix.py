@@ -110,8 +110,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: f
     for part in results[1:]:
         mixed = mixed.unionByName(part)
     copies = F.when(F.col("size") > 0, F.col("whole") + F.col("extra")).otherwise(0).cast("long")
-    return mixed.select(F.col("id").alias(id_col), "size", F.col("source").alias(source_col), "source_size", "target",
-                        copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+    return mixed.select(F.col("id").alias(id_col), "size", "source_size", "target", (copies * F.col("size")).alias("taken"),
+                        copies.alias("copies"), F.col("source").alias(source_col))
 
 
 def take_copies(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
@@ -119,5 +119,5 @@ def take_copies(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame
 
     Ids that repeat in the input are each taken as often as the first of them."""
     chosen = mix_sources(docs, id_col=id_col, **options).where("copies > 0").groupBy(F.col(id_col).alias("_mix_id")).agg(F.max("copies").alias("_mix_copies"))
-    return (docs.join(chosen, F.col(id_col).eqNullSafe(F.col("_mix_id")))
-            .withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies").cast("int")))).select(*docs.columns))
+    rows = docs.select(F.struct("*").alias("doc")).join(chosen, F.col(f"doc.{id_col}").eqNullSafe(F.col("_mix_id")))
+    return rows.select("doc", F.explode(F.sequence(F.lit(1), F.col("_mix_copies").cast("int")))).select("doc.*")

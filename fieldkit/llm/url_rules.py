@@ -133,6 +133,6 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], id_col: str = "page_i
     judged = pages.select(F.col(id_col), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
     judged = judged.withColumn("rule", longest_rule(F.concat("host", "path")))
     verdict = F.lit(default)
-    for rule in ranked:
+    for rule in reversed(ranked):  # the first one is asked first
         verdict = F.when(F.col("rule") == rule.name, rule.verdict).otherwise(verdict)
     return judged.withColumn("verdict", verdict)

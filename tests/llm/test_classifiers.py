@@ -1,5 +1,7 @@
 """Language and toxicity on texts made up for the tests, judged on documents they did not learn from."""
 
+import numpy as np
+import pandas as pd
 import random
 import zlib
 
@@ -55,3 +57,8 @@ def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert docs.select(toxicity.toxicity_score(F.col("text"), model)).first()[0] < 1e-6
+
+
+def test_numerals_are_no_letters(spark):
+    model = language_id.LanguageModel(("en",), np.ones((language_id.BUCKETS, 1), np.float32))
+    assert model.predict(pd.Series(["½ ² 7", "Ⅷ", "12", None, "", "a½"]))["lang"].tolist() == [language_id.UNKNOWN] * 5 + ["en"]

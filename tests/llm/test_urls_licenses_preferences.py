@@ -93,3 +93,9 @@ def test_long_conversations_go_on_in_further_rows(pair):
     whole = "".join(f"<|{t[2]}|>\n{t[3]}\n" for t in turns)
     assert "".join(r.prompt for r in got) + "".join(r.chosen for r in got) == whole
     assert "".join(r.rejected for r in got).startswith("<|user|>\nchanged\n")
+
+
+def test_block_wins_a_tie(spark):
+    rules = [url_rules.UrlRule("allow", "example.com", "/a"), url_rules.UrlRule("block", "example.com", "/a")]
+    pages = spark.createDataFrame([(1, "https://example.com/a/b")], "page_id long, url string")
+    assert url_rules.judge_urls(pages, rules).first().verdict == "block"
