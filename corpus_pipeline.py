@@ -15,17 +15,19 @@ from fieldkit.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and those without a letter.
+    """Drop documents in which no language can be told, and give the others the language found where ``lang`` is null.
 
-    Where no document has a language label to learn from, every text with a letter stays."""
+    No language can be told of null texts and those without a letter.  Where no document has a
+    language label to learn from, every text with a letter stays as it is."""
     model = language_id.fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = docs.withColumn("_language", language_id.predict_language(F.col("text"), model))
-    return judged.where(F.col("_language.lang") != language_id.UNKNOWN).select(*docs.columns)
+    judged = docs.select(F.struct("*").alias("doc"), language_id.predict_language(F.col("text"), model).alias("found")).where(F.col("found.lang") != language_id.UNKNOWN)
+    return judged.select(*(F.coalesce("doc.lang", "found.lang").alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group whose texts are equal but for white space; null counts as empty."""
     return content_dedup.drop_copies(docs)
 
 
@@ -35,11 +37,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its target share."""
+    """Repeat or leave out documents until each source has its target share.
+
+    Null sources form one source; documents without words are left out."""
     return source_mix.take_copies(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences; a null text is an empty one."""
     return sequence_packing.pack_sequences(docs, default_tokenizer())
 
 
