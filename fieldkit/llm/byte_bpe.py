@@ -24,7 +24,7 @@ from fieldkit.llm.hashing import hash_strings, mix, positions
 # The split pattern that goes with the public rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLICE = 1 << 20  # characters that are split at once, unless one text is longer
-REMEMBERED = 1 << 16  # merged pre-tokens that a task keeps for the next slice
+REMEMBERED = 1 << 18  # merged pre-tokens that a task keeps for the next slice
 
 
 class PerfectHash:

@@ -17,9 +17,11 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldkit.llm.hashing import positions
 from fieldkit.session import materialize
 
 GROUP = 8192  # pieces
@@ -44,7 +46,8 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
         upper, lower = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("QUEUE", "queue"))
-        self.fold = bytes.lower if upper == lower else bytes
+        self.fold = pc.ascii_lower if upper == lower else pa.array
+        self.of_id = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         # How the model sees each letter, if words of letters reach it whole, and marks behind them apart.
         alone = ["".join(self._seen(c)) for c in _LETTERS]
         self.apart = self._seen(_LETTERS + ",") == ["".join(alone), *self._seen(",")]
@@ -58,7 +61,7 @@ class WordTokenizer:
 
     def _learn(self, words: list[bytes]) -> None:
         """Words of letters go straight to the model, which is several times faster; marks behind them are words of their own."""
-        model, known, others, marked = self.tokenizer.model, self.known, [], []
+        model, of_id, known, others, marked = self.tokenizer.model, self.of_id, self.known, [], []
         for word in words:
             found = _MARKED.fullmatch(word.decode("utf-8", "replace")) if self.apart else None
             if not found:
@@ -67,7 +70,7 @@ class WordTokenizer:
             stem, marks = found[1].encode(), found[2].encode()
             ids = known.get(stem)
             if ids is None:
-                ids = known[stem] = b"".join(t.id.to_bytes(4, "little") for t in model.tokenize(found[1].translate(self.letters)))
+                ids = known[stem] = b"".join([of_id[t.id] for t in model.tokenize(found[1].translate(self.letters))])
             if marks:
                 marked.append((word, ids, marks))
         others += {marks for _, _, marks in marked} - known.keys()
@@ -89,26 +92,31 @@ class WordTokenizer:
             start = end
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text in turn; new words are learned for about a million characters at once."""
+        """The ids of each text in turn; about a million characters are encoded at once."""
         waiting, size = [], 0
         for text in texts:
-            waiting.append(self.fold((text or "").encode("utf-8", "replace")).split())
+            waiting.append(text or "")
             size += len(text or "")
             if size >= _AT_ONCE:
-                yield from self._joined(waiting)
+                yield from self._encode(waiting)
                 waiting, size = [], 0
-        yield from self._joined(waiting)
+        yield from self._encode(waiting)
 
-    def _joined(self, texts: list[list[bytes]]) -> Iterator[bytes]:
-        distinct = set().union(*texts)
-        new = distinct.difference(self.known)
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        split = pc.ascii_split_whitespace(self.fold(pa.array(texts, pa.string())))
+        words = split.flatten().dictionary_encode()
+        distinct, which = words.dictionary.cast(pa.binary()).to_pylist(), words.indices.to_numpy()
+        new = [w for w in distinct if w not in self.known]
         if len(self.known) + len(new) > _WORDS_KEPT:
             self.known.clear()
             new = distinct
-        if new:
-            self._learn(list(new))
-        for words in texts:
-            yield b"".join(map(self.known.__getitem__, words))
+        self._learn(new)
+        ids = [self.known[w] for w in distinct]
+        n = np.array([len(i) // 4 for i in ids], dtype=np.int64)
+        out = np.frombuffer(b"".join(ids), "<u4")[positions((np.cumsum(n) - n)[which], n[which])]
+        ends = np.concatenate([[0], np.cumsum(n[which])])[split.offsets.to_numpy()].tolist()
+        for start, end in zip(ends, ends[1:]):
+            yield out[start:end].tobytes()
 
 
 _tokenizers: dict[str, WordTokenizer] = {}

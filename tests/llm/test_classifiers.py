@@ -1,10 +1,10 @@
 """Language and toxicity on texts made up for the tests, judged on documents they did not learn from."""
 
-import numpy as np
-import pandas as pd
 import random
 import zlib
 
+import numpy as np
+import pandas as pd
 from fieldkit.llm import language_id, toxicity
 from fieldkit.llm.text import HELD_OUT_FOLD, fold
 from pyspark.sql import functions as F

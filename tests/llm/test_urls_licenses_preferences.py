@@ -96,6 +96,6 @@ def test_long_conversations_go_on_in_further_rows(pair):
 
 
 def test_block_wins_a_tie(spark):
-    rules = [url_rules.UrlRule("allow", "example.com", "/a"), url_rules.UrlRule("block", "example.com", "/a")]
+    rules = [UrlRule("allow", "example.com", "/a"), UrlRule("block", "example.com", "/a")]
     pages = spark.createDataFrame([(1, "https://example.com/a/b")], "page_id long, url string")
-    assert url_rules.judge_urls(pages, rules).first().verdict == "block"
+    assert judge_urls(pages, rules).first().verdict == "block"
