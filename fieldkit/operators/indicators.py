@@ -117,6 +117,16 @@ def rsi_from_averages(avg_gain: Column, avg_loss: Column, rn: Column, period: in
     return F.when(rn >= period, value)
 
 
+def window_sums(windows: set[int]) -> dict[int, tuple[int, int] | None]:
+    """Windows in ascending order, each with two shorter ones that make it up, or None if there are none.
+
+    A sum of two sums costs one addition for each row, however long the window is."""
+    out: dict[int, tuple[int, int] | None] = {}
+    for n in sorted(windows):
+        out[n] = next(((m, n - m) for m in sorted(out, reverse=True) if n - m in out), None)
+    return out
+
+
 def indicator_frame(clean: DataFrame, spec: SeriesSpec, plan: IndicatorPlan) -> DataFrame:
     """Blocked, halo-extended series with the planned indicator columns.
 
@@ -128,15 +138,21 @@ def indicator_frame(clean: DataFrame, spec: SeriesSpec, plan: IndicatorPlan) ->
     df = _recursive_stage(df, spec, plan)
     price = F.col(PRICE)
     cols: dict[str, Column] = {}
-    for n in sorted(plan.sma):
+    sums = window_sums(plan.sma)
+    for n, parts in sums.items():
         f = frame(spec, 1 - n, 0)
-        cols[sma_col(n)] = F.when(F.count(price).over(f) == n, F.avg(price).over(f))
+        total = F.when(F.count(price).over(f) == n, F.sum(price).over(f))
+        if parts:
+            # The sum of the last rows and of those before them; null if any price is.
+            total = F.col(f"_sum_{parts[0]}") + F.lag(f"_sum_{parts[1]}", parts[0]).over(block_window(spec))
+        df = df.withColumn(f"_sum_{n}", total)
+    cols |= {sma_col(n): F.col(f"_sum_{n}") / n for n in sums}
     for p in sorted(plan.rsi):
         cols[rsi_col(p)] = rsi_from_averages(F.col(gain_col(p)), F.col(loss_col(p)),
                                              F.col(RN), p)
     if cols:
         df = df.withColumns(cols)
-    return df.drop(*[c for p in plan.rsi for c in (gain_col(p), loss_col(p))])
+    return df.drop(*[f"_sum_{n}" for n in sums], *[c for p in plan.rsi for c in (gain_col(p), loss_col(p))])
 
 
 def effective_spec(spec: SeriesSpec, plan: IndicatorPlan) -> SeriesSpec:

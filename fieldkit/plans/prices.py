@@ -7,18 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import backtest as bt
-from ..operators import configs, profiling, reports
+from ..operators import configs, portfolio, profiling, reports
 from ..operators import evaluation as ev
 from ..operators.indicators import (PRICE, IndicatorPlan, gain_of, indicator_frame,
                                     loss_of, price_change, rsi_col, sma_col, ema_col)
-from ..operators.series import BLOCK, RN, SeriesSpec, block_window, core_rows, number_rows
+from ..operators.series import BLOCK, RN, SeriesSpec, block_of, block_window, core_rows, number_rows
 from ..operators.strategies import (BEST_LABELS, COMPARISON_LABELS, DEFAULT_STRATEGIES,
                                     MATRIX_PREFIXES, ALGORITHM_LABELS,
                                     MovingAverageCrossover, RSIStrategy, HybridStrategy,
                                     settings_map)
 from ..sources.quotes import (clean_quotes, quarantine_quotes, raw_null_counts,
                               read_quotes)
-from ..session import materialize, scratch_dir
+from ..session import bounded_broadcast, materialize, scratch_dir
 from ..sources.sinks import write_csv
 from ._io import saved, table
 
@@ -356,6 +356,34 @@ def ma_parameter_search(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.col("b.score").alias("best_score"))
 
 
+def ma_holdout_backtest(spark: SparkSession, base_dir: str, shorts=GRID_SHORT, longs=GRID_LONG) -> DataFrame:
+    """Per symbol: the best window pair on the first half of the rows, backtested on the second half.
+
+    Averages reach back across the middle; positions, returns and the last known price start
+    anew there.  A symbol with one row has nothing to learn from and gets the first pair."""
+    pairs = grid_pairs(shorts, longs)
+    strategies = {f"g{i}": MovingAverageCrossover(s, l) for i, (s, l) in enumerate(pairs)}
+    clean = clean_series(spark, base_dir)
+    halves = bounded_broadcast(clean.groupBy("symbol").agg(F.floor(F.count("*") / 2).alias("half")))
+    df, spec = bt.signal_frame(clean, SPEC, strategies)
+    df = bt.with_returns(core_rows(df), spec, [])
+    # A signal on row i earns the return of row i + 1, which must be a training row too.
+    df = _forward(df, spec, "ret", "fwd").select("symbol", "ts", PRICE, RN, "fwd", F.array(*strategies).alias("signals")).join(halves, "symbol")
+    df = materialize(df, "holdout-signals")
+    training = F.col(RN) < F.col("half")
+    scores = df.groupBy("symbol").agg(F.array(*(F.coalesce(F.sum(F.when(training, F.get("signals", F.lit(i)) * F.col("fwd"))), F.lit(0.0)) for i in range(len(pairs)))).alias("scores"))
+    best = scores.withColumn("train_score", F.array_max("scores")).withColumn("pick", F.array_position("scores", F.col("train_score")).cast("int"))
+    windows = F.element_at(F.array(*(F.struct(F.lit(s).alias("short_window"), F.lit(l).alias("long_window")) for s, l in pairs)), F.col("pick"))
+    best = materialize(best.select("symbol", "pick", "train_score", windows.alias("w")), "holdout-windows")
+    test = df.where(F.col(RN) > F.col("half")).join(bounded_broadcast(best.select("symbol", "pick")), "symbol")
+    test = test.select("symbol", "ts", PRICE, (F.col(RN) - F.col("half")).alias(RN), F.element_at("signals", F.col("pick")).alias("signal"))
+    test = test.withColumn(BLOCK, block_of(F.col(RN), spec.block_rows))
+    test = bt.with_strategy_returns(bt.with_returns(test, spec, ["signal"]), {"signal": COST})
+    return best.join(bt.totals(test, spec, ["signal"]), "symbol").select(
+        "symbol", "w.short_window", "w.long_window", "train_score", F.col("total_signal").alias("total_return"), F.col("buy_hold").alias("buy_hold_return"),
+        (F.col("total_signal") - F.col("buy_hold")).alias("excess_return"), F.col("trades_signal").alias("num_trades"))
+
+
 # ---------------------------------------------------------------- reports
 
 def _hybrid_signals(spark, base_dir):
@@ -394,16 +422,17 @@ def strategy_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
     return configs.parameters_table(strategy_configs(spark, base_dir))
 
 
-def _config_run(spark, base_dir):
+def _config_rows(spark, base_dir):
     valid, _rejected = configs.load_configs(strategy_configs(spark, base_dir))
-    strategies = {f"c{c.config_id}": c.strategy for c in valid}
-    df, spec = bt.signal_frame(clean_series(spark, base_dir), SPEC, strategies)
-    return valid, core_rows(df), spec
+    return portfolio.config_rows(clean_series(spark, base_dir), SPEC, valid)
+
+
+def _config_returns(spark, base_dir):
+    return portfolio.config_returns(*_config_rows(spark, base_dir))
 
 
 def config_signals(spark: SparkSession, base_dir: str) -> DataFrame:
-    valid, df, _ = _config_run(spark, base_dir)
-    return configs.stack_config_rows(df, valid)
+    return portfolio.signal_table(_config_rows(spark, base_dir)[0])
 
 
 def portfolio_signal_export(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
@@ -426,22 +455,33 @@ def portfolio_backtest_by_config(spark: SparkSession, base_dir: str, out: str |
     configs that cannot run to ``rejected``."""
     out = out or scratch_dir(spark, "portfolio-backtest")
     saved(rejected_configs(spark, base_dir), out, "rejected")
-    valid, df, spec = _config_run(spark, base_dir)
-    names = [f"c{c.config_id}" for c in valid]
-    df = bt.with_returns(df, spec, names)
-    df = bt.with_strategy_returns(df, {f"c{c.config_id}": c.transaction_cost for c in valid})
-    wide = bt.totals(df, spec, names)
-    parts = [F.struct(F.lit(c.config_id).cast("bigint").alias("config_id"),
-                      F.lit(c.name).alias("name"),
-                      F.col(f"total_c{c.config_id}").alias("total_return"),
-                      F.col("buy_hold").alias("buy_hold_return"),
-                      (F.col(f"total_c{c.config_id}") - F.col("buy_hold")).alias("excess_return"),
-                      F.col(f"trades_c{c.config_id}").alias("num_trades"))
-             for c in valid]
-    results = wide.select("symbol", F.inline(F.array(*parts))).select(
-        "config_id", "symbol", "name", "total_return", "buy_hold_return", "excess_return",
-        "num_trades")
-    return saved(results, out, "results")
+    return saved(portfolio.config_totals(*_config_returns(spark, base_dir)), out, "results")
+
+
+def trade_ledger(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Write every round-trip trade of every config to the table ``trades``, open ones
+    included, and the configs that cannot run to ``rejected``."""
+    out = out or scratch_dir(spark, "trade-ledger")
+    saved(rejected_configs(spark, base_dir), out, "rejected")
+    return saved(portfolio.trades(*_config_returns(spark, base_dir)), out, "trades")
+
+
+def portfolio_equity_by_day(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Write how an equal-weight portfolio grew day by day under every config to the
+    table ``equity``, and the configs that cannot run to ``rejected``."""
+    out = out or scratch_dir(spark, "portfolio-equity")
+    saved(rejected_configs(spark, base_dir), out, "rejected")
+    return saved(portfolio.equity_by_day(*_config_returns(spark, base_dir)), out, "equity")
+
+
+def best_config_by_metric(spark: SparkSession, base_dir: str, metrics: tuple[str, ...] = portfolio.METRICS, out: str | None = None) -> DataFrame:
+    """Write the best config of each symbol by each metric to the table ``best``, and the
+    configs that cannot run to ``rejected``."""
+    out = out or scratch_dir(spark, "best-config")
+    saved(rejected_configs(spark, base_dir), out, "rejected")
+    symbols = clean_prices(spark, base_dir).select("symbol").distinct().select("symbol", F.explode(F.array(*map(F.lit, metrics))).alias("metric"))
+    best = portfolio.best_configs(*_config_returns(spark, base_dir), metrics)
+    return saved(symbols.join(best, ["symbol", "metric"], "left"), out, "best")
 
 
 def custom_strategy(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def duck(sql: str, base_dir: str, tables: list[str]) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
