@@ -23,11 +23,13 @@ def typed_claims(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def claims_csv_load(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
-    """Write the typed claims table and the records that don't fit it (``claims`` and
-    ``quarantine`` below ``out``, by default a fresh folder) and return the former."""
+    """Write the typed claims table, the records that don't fit it and what became of each
+    file (``claims``, ``quarantine`` and ``file_status`` below ``out``, by default a fresh
+    folder) and return the first."""
     out = out or scratch_dir(spark, "claims-load")
     parsed = materialize(parsed_claims(spark, base_dir), "parsed-claims")
     saved(C.quarantined_claims(parsed), out, "quarantine")
+    saved(C.file_status(C.read_claim_files(spark, table(base_dir, "claim_files")), parsed), out, "file_status")
     return saved(C.claims_table(parsed), out, "claims")
 
 
@@ -37,6 +39,17 @@ def claims_file_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.file_status(files, C.parse_claims(files))
 
 
+def csv_profile(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Write a profile of every column of the stored CSV files, without a declared schema, and
+    what became of each file (``profile`` and ``file_status`` below ``out``); return the profile."""
+    out = out or scratch_dir(spark, "csv-profile")
+    files = C.read_claim_files(spark, table(base_dir, "claim_files"))
+    records = materialize(C.named_records(files), "csv-records")
+    saved(C.file_status(files, records), out, "file_status")
+    names = C.cut_records(files).select(F.explode("header").alias("column")).distinct()
+    return saved(profiling.infer_columns(records.where("_reason IS NULL"), names, C.MISSING_TOKENS), out, "profile")
+
+
 def claims_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.quarantined_claims(parsed_claims(spark, base_dir))
 

@@ -19,6 +19,7 @@ from ..operators.strategies import (BEST_LABELS, COMPARISON_LABELS, DEFAULT_STRA
 from ..sources.quotes import (clean_quotes, quarantine_quotes, raw_null_counts,
                               read_quotes)
 from ..session import bounded_broadcast, materialize, scratch_dir
+from ..sources.signal_files import read_signals, write_signals
 from ..sources.sinks import write_csv
 from ._io import saved, table
 
@@ -458,6 +459,17 @@ def portfolio_backtest_by_config(spark: SparkSession, base_dir: str, out: str |
     return saved(portfolio.config_totals(*_config_returns(spark, base_dir)), out, "results")
 
 
+def signal_csv_export(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Write every config's indicators, threshold lines, signals and actions to its own CSV
+    folder below ``out/signals``, and the configs that cannot run to a new table below
+    ``out/rejected``; return the rows as read back from the folders."""
+    out = out or scratch_dir(spark, "signal-csv")
+    rows = materialize(portfolio.export_table(_config_rows(spark, base_dir)[0]), "signal-rows")
+    export = write_signals(rows, f"{out}/signals")
+    saved(rejected_configs(spark, base_dir), f"{out}/rejected", export.rsplit("/", 1)[1])
+    return read_signals(spark, f"{out}/signals")
+
+
 def trade_ledger(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Write every round-trip trade of every config to the table ``trades``, open ones
     included, and the configs that cannot run to ``rejected``."""
@@ -502,9 +514,9 @@ def custom_strategy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def price_describe_by_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
     clean = clean_prices(spark, base_dir)
-    values = clean.select("symbol", F.col("price").alias("value"))
+    values = materialize(clean.select("symbol", F.col("price").alias("value")), "symbol-prices")
     d = profiling.describe(values.where(F.col("value").isNotNull()), ["symbol"])
-    symbols = clean.select("symbol").distinct()
+    symbols = values.select("symbol").distinct()
     return symbols.join(d, "symbol", "left").select(
         "symbol", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
         "mean", "std", "min", "q25", "q50", "q75", "max")

@@ -75,11 +75,9 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """One row per non-blank record: path, modified_at, record_no (from 1, header
-    excluded), the header's field count, the record's fields (unquoted) and
-    ``_raw``, the record's value for each claim column in declared order (null
-    when absent or a missing-value token)."""
+def cut_records(files: DataFrame) -> DataFrame:
+    """One row per file: its path and time, the ``header``'s names and the fields of each
+    non-blank record below it, in order, as ``body``."""
     text = F.regexp_replace(F.col("content"), "^\ufeff", "")
     records = F.filter(F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 1),
                        lambda r: r != F.lit(""))
@@ -89,18 +87,32 @@ def split_records(files: DataFrame) -> DataFrame:
         return F.transform(F.regexp_extract_all(F.concat(F.lit(","), rec), F.lit(FIELD_PATTERN), 1),
                            _unquote)
 
-    # Fields are cut inside the per-file array, before the explode, and header
-    # positions are looked up once per file; the explode is a barrier, so later
-    # filters on typed columns never re-run the regular expressions.
+    # Fields are cut inside the per-file array, before any explode; that is a barrier, so
+    # later filters never re-run the regular expressions.
     body = F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0)))
-    header = fields(F.col("_records")[0])
+    return per_file.select("path", "modified_at", fields(F.col("_records")[0]).alias("header"), F.transform(body, fields).alias("body"))
+
+
+def named_records(files: DataFrame) -> DataFrame:
+    """Every record of files with any header: path, record_no, ``header``, ``fields`` and
+    ``_reason``, which is set where there are more fields than names."""
+    out = cut_records(files).select("path", "header", F.posexplode("body").alias("_pos", "fields"))
+    return out.select("path", (F.col("_pos") + 1).cast("long").alias("record_no"), "header", "fields",
+                      F.when(F.size("fields") > F.size("header"), F.lit("too many fields")).alias("_reason"))
+
+
+def split_records(files: DataFrame) -> DataFrame:
+    """One row per non-blank record: path, modified_at, record_no (from 1, header
+    excluded), the header's field count, the record's fields (unquoted) and
+    ``_raw``, the record's value for each claim column in declared order (null
+    when absent or a missing-value token)."""
     names = F.array(*[F.lit(c) for c in CLAIM_COLUMNS])
-    per_file = per_file.select(
-        "path", "modified_at", F.size(header).alias("_n_header"),
-        F.transform(names, lambda c: F.array_position(header, c)).alias("_where"),
-        F.transform(body, fields).alias("_body"))
+    # Header positions are looked up once per file.
+    per_file = cut_records(files).select(
+        "path", "modified_at", F.size("header").alias("_n_header"),
+        F.transform(names, lambda c: F.array_position(F.col("header"), c)).alias("_where"), "body")
     out = per_file.select("path", "modified_at", "_n_header", "_where",
-                          F.posexplode("_body").alias("_pos", "fields"))
+                          F.posexplode("body").alias("_pos", "fields"))
     tokens = F.array(*[F.lit(t) for t in MISSING_TOKENS])
     raw = F.transform(F.col("_where"), lambda i: F.when(
         (i > 0) & (i <= F.size("fields")), F.element_at(F.col("fields"), i.cast("int"))))

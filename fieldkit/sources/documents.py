@@ -2,16 +2,15 @@
 (image-only) documents to recognised-text fragments, and write text files.
 
 Page texts are UTF-8 separated by form feeds, so decoding and splitting are
-JVM-side expressions.  A caller with real PDFs can supply its own
-``bytes -> list[str]`` decoder to ``decoded_pages``, which then runs per
-partition with ``mapInPandas``.
+JVM-side expressions.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
-from typing import Callable, Iterator
+from typing import Iterator
 
 import pandas as pd
 import pyarrow.fs as pafs
@@ -61,24 +60,6 @@ def page_rows(files: DataFrame) -> DataFrame:
         F.when(~F.col("_ok"), F.lit("decode")).alias("error"))
 
 
-def decoded_pages(files: DataFrame, decode: Callable[[bytes], list[str]]) -> DataFrame:
-    """Pages from a caller-supplied decoder (for formats Spark cannot read);
-    a file the decoder rejects gives one row with error 'decode'."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                try:
-                    pages = decode(bytes(content))
-                    rows += [(path, i + 1, t, None) for i, t in enumerate(pages)]
-                except Exception:
-                    rows.append((path, None, None, "decode"))
-            yield pd.DataFrame(rows, columns=["path", "page_no", "text", "error"]).astype(
-                {"page_no": "Int32"})
-    return files.select("path", "content").mapInPandas(
-        run, "path string, page_no int, text string, error string")
-
-
 def document_texts(files: DataFrame) -> DataFrame:
     """One row per document: txt_path, n_pages, text (pages joined with no
     separator), needs_ocr (text blank after cleaning) and error."""
@@ -117,6 +98,11 @@ def with_ocr_fallback(docs: DataFrame, fragments: DataFrame) -> DataFrame:
     ).drop("_ocr")
 
 
+def own_name(path: str) -> str:
+    """A text file's name that belongs to this path alone, whatever other files are called."""
+    return f"{path}.{hashlib.sha256(path.encode()).hexdigest()[:16]}.txt"
+
+
 def write_text_files(df: DataFrame, root: str, earlier: DataFrame | None = None) -> DataFrame:
     """Write each row's ``text`` as a UTF-8 file at ``root/txt_path``.
 
@@ -124,7 +110,7 @@ def write_text_files(df: DataFrame, root: str, earlier: DataFrame | None = None)
     Files are written once: one already present is left alone, so a restarted run skips
     documents it wrote before.  Of documents with one ``txt_path``, the one that ``earlier``
     (rows that former calls returned) names for that file is written there, or else the first
-    by path, and the others under their whole path with '.txt' behind it.  Returns
+    by path, and the others under their whole path with a hash of it behind.  Returns
     (path, txt_file, status) with status 'written', 'skipped', 'clash' (written under the
     other name) or 'no text'."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,7 +118,7 @@ def write_text_files(df: DataFrame, root: str, earlier: DataFrame | None = None)
         for pdf in batches:
             out = []
             for path, rel, clash, text in zip(pdf["path"], pdf["txt_path"], pdf["clash"], pdf["text"]):
-                target = f"{base}/{(path + '.txt' if clash else rel).lstrip('/')}"
+                target = f"{base}/{(own_name(path) if clash else rel).lstrip('/')}"
                 status = "clash" if clash else "written"
                 if not isinstance(text, str):
                     status = "no text"

@@ -7,7 +7,7 @@ post object gives a row of empty text pointing at the listing's URL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,30 +16,22 @@ from ..functions.text import clean_text
 # Site prefix of post permalinks.
 SITE = "https://forum.example"
 
-POST = T.StructType([
+# Elements of the listing stay text at first, so one of another kind doesn't cost the others.
+PAYLOAD = T.StructType([T.StructField("data", T.StructType([T.StructField("children", T.ArrayType(T.StringType()))]))])
+CHILD = T.StructType([T.StructField("data", T.StructType([
     T.StructField("id", T.VariantType()),
-    T.StructField("permalink", T.StringType()),
+    T.StructField("permalink", T.VariantType()),
     T.StructField("title", T.StringType()),
     T.StructField("selftext", T.StringType()),
-    T.StructField("author", T.StringType()),
-    T.StructField("created_utc", T.DoubleType()),
-    T.StructField("score", T.LongType()),
-    T.StructField("num_comments", T.LongType()),
-])
-PAYLOAD = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("data", T.StructType([
-        T.StructField("after", T.StringType()),
-        T.StructField("dist", T.LongType()),
-        T.StructField("children", T.ArrayType(T.StructType([
-            T.StructField("kind", T.StringType()),
-            T.StructField("data", POST),
-        ]))),
-    ])),
-])
+]))])
 
 
-def parses(payload) -> "F.Column":
+def _text_only(value: Column) -> Column:
+    """A JSON value that is a string; a number, say, is no post id and no link."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def parses(payload: Column) -> Column:
     """True when the payload is one JSON object and nothing else."""
     alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
     return F.json_object_keys(payload).isNotNull() & F.coalesce(alone, F.lit(False))
@@ -51,9 +43,10 @@ def flatten_listings(listings: DataFrame) -> DataFrame:
     parsed = ok.select("listing_id", "community", "listing_url", "fetched_at",
                        F.from_json("payload", PAYLOAD, {"mode": "PERMISSIVE"}).alias("j"))
     rows = parsed.select("listing_id", "community", "listing_url", "fetched_at",
-                         F.posexplode("j.data.children").alias("_pos", "_child"))
+                         F.posexplode("j.data.children").alias("_pos", "_text"))
+    rows = rows.withColumn("_child", F.from_json("_text", CHILD, {"mode": "PERMISSIVE"}))
     post = F.col("_child.data")
-    link = post["permalink"]
+    link = _text_only(post["permalink"])
     url = F.when(link.isNotNull() & (link != ""), F.concat(F.lit(SITE), link)).otherwise(
         F.col("listing_url"))
     return rows.select(
@@ -62,6 +55,4 @@ def flatten_listings(listings: DataFrame) -> DataFrame:
         F.concat(F.lit("forum:r/"), F.col("community")).alias("source_name"),
         url.alias("url"), clean_text(post["title"]).alias("title"),
         clean_text(post["selftext"]).alias("text"),
-        # An id that is a number, say, is no post id.
-        F.when(F.schema_of_variant(post["id"]) == "STRING", F.try_variant_get(post["id"], "$", "string"))
-        .alias("post_id"), "fetched_at")
+        _text_only(post["id"]).alias("post_id"), "fetched_at")

@@ -28,5 +28,5 @@ def test_recursive_averages_use_one_pandas_stage(spark, sf01):
 def test_scan_prunes_columns(spark, sf01):
     plan = _plan(prices.quotes_quarantine(spark, sf01))
     assert "PushedFilters" in plan or "Filter" in plan
-    plan = _plan(claims.claims_csv_load(spark, sf01).select("claim_id"))
+    plan = _plan(claims.typed_claims(spark, sf01).select("claim_id"))
     assert "ReadSchema: struct<content:string>" in plan
