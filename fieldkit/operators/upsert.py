@@ -1,18 +1,13 @@
-"""Tables kept current by batches, without ever deleting a file.
-
-``KeyedTable`` holds one row per key.  Rows carry an ordering (``newer``); a
-merge keeps, per key, the row greatest by it, so merging is idempotent and
-order-free: re-applying a batch, or applying batches in one run or many, gives
-the same table.  The table is hash-bucketed on its key and a merge rewrites only
-the buckets its batch touches, into a fresh version folder; a commit log records
-which folder is current for each bucket and which batch ids are applied.  A crash
-before the log entry leaves an unreferenced folder and the batch simply runs
-again.
-
-``write_batch_output`` / ``read_batch_outputs`` keep per-batch outputs (side
-tables, streamed rows) the same way: each attempt writes a fresh folder, and
-readers take one completed attempt per batch, so a replayed batch never doubles
-its rows.
+"""Tables kept current by batches, as plain Parquet folders that only grow.
+
+A keyed table holds every row that was ever merged into it.  ``append_rows`` adds a batch, and
+``latest_rows`` takes the newest row of each key when the table is read.  So a batch that is
+applied again, after a lost run say, changes nothing, and batches may come in any order.
+Writing the result of ``latest_rows`` to a new folder gives the same table without old rows.
+
+``write_batch_output`` / ``read_batch_outputs`` keep rows without a key (side tables, streamed
+rows): each attempt at a batch writes a fresh folder, and readers take one completed attempt
+per batch, so a replayed batch never doubles its rows.
 """
 
 from __future__ import annotations
@@ -23,16 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BUCKET = "_bucket"
-
-LOG_SCHEMA = T.StructType([
-    T.StructField("commit_id", T.StringType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("buckets", T.ArrayType(T.IntegerType())),
-    T.StructField("folder", T.StringType()),
-    T.StructField("batch_ids", T.ArrayType(T.StringType())),
-])
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -52,90 +37,21 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, key: list[str],
-                 newer: list[str | Column], schema: T.StructType, buckets: int = 64,
-                 bucket_by: list[Column] | None = None):
-        """``bucket_by`` (default: the key columns) decides which rows share a
-        bucket, e.g. (symbol, month) so that one symbol's recent months can be
-        read without the rest of the table."""
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = key
-        self.newer = newer
-        self.schema = schema
-        self.buckets = buckets
-        self.bucket_by = bucket_by
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.path}/_log"
-
-    def _bucket(self) -> Column:
-        cols = self.bucket_by or [F.col(k) for k in self.key]
-        return F.pmod(F.xxhash64(*cols), F.lit(self.buckets)).cast("int")
-
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        """Bucket ids of the given rows (which hold the bucketing columns)."""
-        return sorted(r[0] for r in rows.select(self._bucket().alias("b")).distinct().collect())
-
-    def _log(self) -> list:
-        if not path_exists(self.spark, self.log_path):
-            return []
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-
-    def _current(self, log: list) -> dict[int, str]:
-        """Bucket -> folder holding its current rows."""
-        cur: dict[int, tuple[int, str]] = {}
-        for entry in log:
-            for b in entry.buckets:
-                if b not in cur or entry.seq > cur[b][0]:
-                    cur[b] = (entry.seq, entry.folder)
-        return {b: folder for b, (_, folder) in cur.items()}
-
-    def applied(self) -> set[str]:
-        """Ids of batches recorded as merged."""
-        return {b for e in self._log() for b in (e.batch_ids or [])}
-
-    def read(self, buckets: list[int] | None = None, log: list | None = None) -> DataFrame:
-        """The table, or only the given buckets."""
-        current = self._current(self._log() if log is None else log)
-        wanted = sorted(current if buckets is None else set(buckets) & set(current))
-        if not wanted:
-            return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.path}/{current[b]}/{BUCKET}={b}" for b in wanted]
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _reduce(self, df: DataFrame) -> DataFrame:
-        cols = [f.name for f in self.schema.fields]
-        order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in self.newer])
-        row = F.struct(*[F.col(c) for c in cols])
-        return (df.groupBy(*self.key).agg(F.max_by(row, order).alias("_r"))
-                .select(*[F.col(f"_r.{c}").alias(c) for c in cols]))
-
-    def merge(self, batch: DataFrame, batch_ids: list[str] | None = None,
-              force: bool = False) -> bool:
-        """Merge ``batch`` (rows in the table's schema).  Returns False when every
-        id in ``batch_ids`` is already merged (unless ``force``)."""
-        log = self._log()
-        done = {b for e in log for b in (e.batch_ids or [])}
-        if batch_ids and not force and set(batch_ids) <= done:
-            return False
-        cols = [f.name for f in self.schema.fields]
-        updates = self._reduce(batch.select(*cols)).withColumn(BUCKET, self._bucket())
-        touched = sorted(r[0] for r in updates.select(BUCKET).distinct().collect())
-        folder = f"v-{uuid.uuid4().hex}"
-        if touched:
-            current = self.read(touched, log).withColumn(BUCKET, self._bucket())
-            merged = self._reduce(current.unionByName(updates)).withColumn(BUCKET, self._bucket())
-            # Spark brings a bucket's rows together but splits large buckets over tasks.
-            (merged.hint("rebalance", BUCKET).write.mode("errorifexists")
-             .partitionBy(BUCKET).parquet(f"{self.path}/{folder}"))
-        seq = max((e.seq for e in log), default=0) + 1
-        entry = [(uuid.uuid4().hex, seq, touched, folder, list(batch_ids or []))]
-        self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.log_path)
-        return True
+def append_rows(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Add a batch to the table at ``path``."""
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
+def read_rows(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """All rows of the table at ``path``, old ones included; none before its first batch."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def latest_rows(rows: DataFrame, key: list[str], newer: list[str | Column]) -> DataFrame:
+    """Per key, the row that is greatest by ``newer``.  A partial aggregate, so a key with many
+    versions costs no more than any other."""
+    order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in newer])
+    return rows.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), order).alias("_r")).select("_r.*")
 
 
 def write_batch_output(df: DataFrame, path: str, batch_id: str) -> None:

@@ -111,14 +111,12 @@ def claims_incremental_load(spark: SparkSession, base_dir: str, out: str | None
     writes its rejected records, merges, and then lists its files; if it is lost on the
     way, the next one does the same work again and nothing is counted twice."""
     from pyspark.sql import types as T
-    from ..operators.upsert import KeyedTable, path_exists, read_batch_outputs, write_batch_output
+    from ..operators.upsert import append_rows, latest_rows, path_exists, read_batch_outputs, read_rows, write_batch_output
     root = out or scratch_dir(spark, "claims-merge")
     schema = T.StructType([T.StructField("path", T.StringType()),
                            T.StructField("modified_at", T.TimestampType()),
                            T.StructField("record_no", T.LongType())]
                           + list(C.CLAIM_SCHEMA.fields))
-    tbl = KeyedTable(spark, f"{root}/claims", ["claim_id"], ["modified_at", "path", "record_no"],
-                     schema, buckets=16)
     files = C.read_claim_files(spark, table(base_dir, "claim_files"))
     ledger = f"{root}/files"
     if path_exists(spark, ledger):
@@ -130,6 +128,7 @@ def claims_incremental_load(spark: SparkSession, base_dir: str, out: str | None
         run = merged.agg(F.sum(F.xxhash64("path", "modified_at").cast("decimal(38,0)"))).first()[0]
         parsed = materialize(C.parse_claims(files), "parsed-claims")
         write_batch_output(C.quarantined_claims(parsed), f"{root}/quarantine", f"run{run}")
-        tbl.merge(C.accepted_claims(parsed).where(F.col("claim_id").isNotNull()).select(*[f.name for f in schema.fields]))
+        append_rows(C.accepted_claims(parsed).where(F.col("claim_id").isNotNull()).select(*schema.names), f"{root}/claims")
         write_batch_output(merged, ledger, f"run{run}")
-    return tbl.read().select("path", *C.CLAIM_COLUMNS)
+    held = latest_rows(read_rows(spark, f"{root}/claims", schema), ["claim_id"], ["modified_at", "path", "record_no"])
+    return held.select("path", *C.CLAIM_COLUMNS)

@@ -82,46 +82,28 @@ def word_count_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return d.select(F.col("count").alias("n"), "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
-def _monthly_merge(spark, table_name, key, newer, schema, rows: DataFrame, month_col: str):
-    """Merge ``rows`` month by month of ``month_col`` into a fresh keyed table
-    (the middle month twice, as after a failed commit) and return the table."""
-    from ..operators.upsert import KeyedTable
+def _monthly_merge(rows: DataFrame, name: str, key: list[str], newer: list[str]) -> DataFrame:
+    """Merge ``rows`` into a fresh keyed table, month by month as they were fetched, and return its current rows."""
+    from ..operators.upsert import append_rows, latest_rows, read_rows
     from .prices import utc_month
-    tbl = KeyedTable(spark, scratch_dir(spark, table_name), key, newer, schema, buckets=16)
-    rows = materialize(rows.withColumn("_m", utc_month(month_col)))
-    months = [r[0] for r in rows.select("_m").distinct().orderBy("_m").collect()]
-    for i, m in enumerate(months):
-        batch = rows.where(F.col("_m") == m)
-        tbl.merge(batch, [m])
-        if i == len(months) // 2:
-            tbl.merge(batch, [m], force=True)
-    return tbl.read()
+    spark = rows.sparkSession
+    path = scratch_dir(spark, name)
+    fetched = materialize(rows.withColumn("_month", utc_month("fetched_at")), "fetched-rows")
+    for month in [r[0] for r in fetched.select("_month").distinct().orderBy("_month").collect()]:
+        append_rows(latest_rows(fetched.where(F.col("_month") == month).drop("_month"), key, newer), path)
+    return latest_rows(read_rows(spark, path, rows.schema), key, newer)
 
 
 def web_page_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per URL from its latest successful fetch (ties: greatest page_id),
     kept current by monthly merges; failed fetches never replace a row."""
-    from pyspark.sql import types as T
-    schema = T.StructType([
-        T.StructField("url", T.StringType()), T.StructField("page_id", T.LongType()),
-        T.StructField("fetched_at", T.TimestampType()), T.StructField("source_name", T.StringType()),
-        T.StructField("title", T.StringType()), T.StructField("text", T.StringType())])
-    rows = web.html_rows(web_pages(spark, base_dir))
-    return _monthly_merge(spark, "page-table", ["url"], ["fetched_at", "page_id"], schema,
-                          rows, "fetched_at")
+    rows = web.html_rows(web_pages(spark, base_dir)).select("url", "page_id", "fetched_at", "source_name", "title", "text")
+    return _monthly_merge(rows, "page-table", ["url"], ["fetched_at", "page_id"])
 
 
 def forum_post_latest_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per post id from the latest listing that holds it (ties: greatest
     listing_id, then pos), kept current by monthly merges."""
-    from pyspark.sql import types as T
-    schema = T.StructType([
-        T.StructField("post_id", T.StringType()), T.StructField("listing_id", T.LongType()),
-        T.StructField("fetched_at", T.TimestampType()), T.StructField("url", T.StringType()),
-        T.StructField("title", T.StringType()), T.StructField("text", T.StringType()),
-        T.StructField("pos", T.IntegerType())])
-    rows = forum.flatten_listings(forum_listings(spark, base_dir)).where(
-        F.col("post_id").isNotNull() & (F.col("post_id") != ""))
-    out = _monthly_merge(spark, "post-table", ["post_id"], ["fetched_at", "listing_id", "pos"],
-                         schema, rows, "fetched_at")
-    return out.drop("pos")
+    rows = forum.flatten_listings(forum_listings(spark, base_dir)).where(F.col("post_id").isNotNull() & (F.col("post_id") != ""))
+    rows = rows.select("post_id", "listing_id", "fetched_at", "url", "title", "text", "pos")
+    return _monthly_merge(rows, "post-table", ["post_id"], ["fetched_at", "listing_id", "pos"]).drop("pos")

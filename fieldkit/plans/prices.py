@@ -3,6 +3,8 @@ a DataFrame over the whole ``quotes`` table."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -541,27 +543,36 @@ def utc_month(ts: str) -> "F.Column":
     return F.date_format(wall, "yyyy-MM")
 
 
+def _months_from(start: dt.datetime, last: dt.datetime | None) -> list[tuple[dt.datetime, dt.datetime]]:
+    """First and next month's first instant, from ``start`` until ``last`` is covered."""
+    out = []
+    while last and start <= last:
+        after = (start.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+        out.append((start, after))
+        start = after
+    return out
+
+
 def quotes_upsert_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the clean table from rows received before the cutoff, then merge
-    the later rows month by month of arrival (one month twice, as after a failed
-    commit).  Each batch's unusable rows go to a quarantine table."""
-    from ..operators.upsert import KeyedTable, write_batch_output
+    the later rows month by month of arrival.  Each batch's unusable rows go to a
+    quarantine table."""
+    from ..operators.upsert import append_rows, latest_rows, read_rows, write_batch_output
     from ..sources.quotes import CLEAN_COLUMNS, QUOTES_SCHEMA, usable_price
     root = scratch_dir(spark, "quotes-merge")
-    tbl = KeyedTable(spark, f"{root}/clean", ["symbol", "ts"],
-                     ["received_at", F.coalesce(usable_price(F.col("price")), F.lit(-1.0))],
-                     QUOTES_SCHEMA, buckets=32)
-    raw = quotes(spark, base_dir)
-    cutoff = F.lit(MERGE_CUTOFF).cast("timestamp")
-    initial = raw.where(F.col("received_at") < cutoff)
-    tbl.merge(clean_quotes(initial), ["initial"])
-    write_batch_output(quarantine_quotes(initial), f"{root}/quarantine", "initial")
-    later = raw.where(F.col("received_at") >= cutoff).withColumn("_m", utc_month("received_at"))
-    months = [r[0] for r in later.select("_m").distinct().orderBy("_m").collect()]
-    for i, m in enumerate(months):
-        batch = later.where(F.col("_m") == m).select(*CLEAN_COLUMNS)
-        tbl.merge(clean_quotes(batch), [m])
-        write_batch_output(quarantine_quotes(batch), f"{root}/quarantine", m)
-        if i == len(months) // 2:
-            tbl.merge(clean_quotes(batch), [m], force=True)
-    return tbl.read()
+    raw = quotes(spark, base_dir).select(*CLEAN_COLUMNS)
+    received = F.col("received_at")
+    cutoff = dt.datetime.fromisoformat(MERGE_CUTOFF)
+    last = raw.agg(F.unix_micros(F.max(received))).first()[0]
+    last = last and dt.datetime.fromtimestamp(last / 1e6, dt.timezone.utc)
+
+    def instant(t: dt.datetime) -> Column:
+        return F.lit(t.isoformat()).cast("timestamp")
+
+    # The feed is stored as it arrived, so each range of arrival times reads its own part of it.
+    batches = {"initial": raw.where(received < instant(cutoff))}
+    batches |= {f"{a:%Y-%m}": raw.where((received >= instant(a)) & (received < instant(b))) for a, b in _months_from(cutoff, last)}
+    for name, batch in batches.items():
+        append_rows(clean_quotes(batch), f"{root}/clean")
+        write_batch_output(quarantine_quotes(batch), f"{root}/quarantine", name)
+    return latest_rows(read_rows(spark, f"{root}/clean", QUOTES_SCHEMA), ["symbol", "ts"], ["received_at", F.coalesce(usable_price(F.col("price")), F.lit(-1.0))])

@@ -10,7 +10,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from fieldkit.operators.upsert import BUCKET, KeyedTable, read_batch_outputs
+from fieldkit.operators.upsert import append_rows, latest_rows, read_batch_outputs, read_rows
 from fieldkit.plans import claims, corpus, documents, prices
 from fieldkit.sources import claims as C
 from fieldkit.sources import documents as D
@@ -127,15 +127,11 @@ def test_configs_with_periods_of_one_run(spark, odd, tmp_path):
     assert {r[0] for r in got.where("config_id = 2 and rsi is not null").select("rsi").distinct().collect()} == {0.0, 100.0}
 
 
-def test_a_large_bucket_is_written_by_several_tasks(spark, tmp_path):
-    rows = spark.range(200_000).select("id", F.sha2(F.col("id").cast("string"), 512).alias("v"))
-    table = KeyedTable(spark, str(tmp_path / "t"), ["id"], ["id"], rows.schema, buckets=1)
-    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    spark.conf.set(name, "2m")
-    try:
-        table.merge(rows)
-    finally:
-        spark.conf.unset(name)
-    folder = next(p for p in (tmp_path / "t").iterdir() if p.name.startswith("v-"))
-    assert len([f for f in os.listdir(folder / f"{BUCKET}=0") if f.startswith("part-")]) > 1
-    assert table.read().count() == 200_000
+def test_merging_again_or_out_of_order_changes_nothing(spark, tmp_path):
+    rows = [(1, 1, "a"), (1, 2, "b"), (2, 5, "x"), (2, 4, "y"), (3, 1, None)]
+    schema = "id long, version long, v string"
+    assert latest_rows(read_rows(spark, str(tmp_path / "t"), schema), ["id"], ["version"]).isEmpty()
+    for batch in (rows[2:], rows[:3], rows[2:]):
+        append_rows(spark.createDataFrame(batch, schema), str(tmp_path / "t"))
+    got = latest_rows(read_rows(spark, str(tmp_path / "t"), schema), ["id"], ["version"])
+    assert sorted(map(tuple, got.collect())) == [(1, 2, "b"), (2, 5, "x"), (3, 1, None)]
