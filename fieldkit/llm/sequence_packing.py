@@ -26,8 +26,8 @@ from fieldkit.session import materialize
 
 GROUP = 8192  # pieces
 END = bytes(4)  # id 0 ends a document
-_WORDS_KEPT = 1_500_000
-_AT_ONCE = 1 << 20  # characters
+_WORDS_KEPT = 800_000
+_AT_ONCE = 1 << 22  # characters
 _LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 # A word of such letters, then marks.  An apostrophe or an underscore may belong to the word.
 _MARKED = re.compile(f"([{_LETTERS}]+)([!-&(-/:-@[-^`{{-~]*)")
@@ -44,7 +44,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer  # needed for packing alone
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
         upper, lower = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("QUEUE", "queue"))
         self.fold = pc.ascii_lower if upper == lower else pa.array
         self.of_id = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
@@ -59,18 +59,18 @@ class WordTokenizer:
             text = self.tokenizer.normalizer.normalize_str(text)
         return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)] if self.tokenizer.pre_tokenizer else [text]
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Words of letters go straight to the model, which is several times faster; marks behind them are words of their own."""
         model, of_id, known, others, marked = self.tokenizer.model, self.of_id, self.known, [], []
         for word in words:
-            found = _MARKED.fullmatch(word.decode("utf-8", "replace")) if self.apart else None
+            found = _MARKED.fullmatch(word) if self.apart else None
             if not found:
                 others.append(word)
                 continue
-            stem, marks = found[1].encode(), found[2].encode()
+            stem, marks = found.groups()
             ids = known.get(stem)
             if ids is None:
-                ids = known[stem] = b"".join([of_id[t.id] for t in model.tokenize(found[1].translate(self.letters))])
+                ids = known[stem] = b"".join([of_id[t.id] for t in model.tokenize(stem.translate(self.letters))])
             if marks:
                 marked.append((word, ids, marks))
         others += {marks for _, _, marks in marked} - known.keys()
@@ -79,20 +79,19 @@ class WordTokenizer:
         for word, ids, marks in marked:
             known[word] = ids + known[marks]
 
-    def _learn_by_place(self, words: list[bytes]) -> None:
+    def _learn_by_place(self, words: list[str]) -> None:
         """Encode a few hundred words in each call and tell them apart by the place of each token in the text."""
-        texts = [w.decode("utf-8", "replace") for w in words]
-        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        self._keep(words, np.array(found.ids, dtype="<u4"), np.searchsorted([a for a, _ in found.offsets], np.cumsum([len(t) + 1 for t in texts])))
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        self._keep(words, np.array(found.ids, dtype="<u4"), np.searchsorted([a for a, _ in found.offsets], np.cumsum([len(w) + 1 for w in words])))
 
-    def _keep(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
+    def _keep(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
         all_ids, start = ids.tobytes(), 0
         for word, end in zip(words, (4 * ends).tolist(), strict=True):
             self.known[word] = all_ids[start:end]
             start = end
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text in turn; about a million characters are encoded at once."""
+        """The ids of each text in turn; about four million characters are encoded at once."""
         waiting, size = [], 0
         for text in texts:
             waiting.append(text or "")
@@ -105,14 +104,14 @@ class WordTokenizer:
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         split = pc.ascii_split_whitespace(self.fold(pa.array(texts, pa.string())))
         words = split.flatten().dictionary_encode()
-        distinct, which = words.dictionary.cast(pa.binary()).to_pylist(), words.indices.to_numpy()
+        distinct, which = words.dictionary.to_pylist(), words.indices.to_numpy()
         new = [w for w in distinct if w not in self.known]
         if len(self.known) + len(new) > _WORDS_KEPT:
             self.known.clear()
             new = distinct
         self._learn(new)
         ids = [self.known[w] for w in distinct]
-        n = np.array([len(i) // 4 for i in ids], dtype=np.int64)
+        n = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         out = np.frombuffer(b"".join(ids), "<u4")[positions((np.cumsum(n) - n)[which], n[which])]
         ends = np.concatenate([[0], np.cumsum(n[which])])[split.offsets.to_numpy()].tolist()
         for start, end in zip(ends, ends[1:]):
