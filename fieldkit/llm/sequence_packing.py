@@ -202,6 +202,7 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, limit: int = 2048, id_c
     groups = max(1, round(pieces.where(F.col("length") < limit).count() / GROUP))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
+        _tokenizers.clear()  # all texts are cut by now, and later stages need the worker's memory
         bins, offsets = complete_bins(group["length"].to_numpy(), limit)
         number = (group["bucket"].to_numpy() << 32) + bins
         return group.drop(columns="bucket").assign(sequence_id=number, offset=offsets)
