@@ -162,24 +162,82 @@ def candidate_pairs(sketches: DataFrame, similarity: int, gaps: tuple[int, ...],
     return dealt.mapInArrow(_neighbours(similarity, gaps), "a long, b long").distinct()
 
 
-def missing_pairs(classes: DataFrame, similarity: int) -> DataFrame:
-    """All pairs ``a`` < ``b`` of different ``group`` whose sets may be alike enough, each by the first shingle they share."""
+LISTED = ("list", "id", "group", "left", "n", "before")
+
+
+def _pairs_within(similarity: int, block: int):
+    """Pair the rows of every list that lies within the partition, sorted by list and ``n``.
+
+    Rows of the first and the last list, which may go on in other partitions, and those of
+    lists longer than ``block`` are handed on as they are, without a pair."""
+
+    def hand_on(rows: np.ndarray) -> pa.RecordBatch:
+        none = pa.nulls(rows.shape[1], pa.int64())
+        return pa.RecordBatch.from_arrays([*map(pa.array, rows), none, none], [*LISTED, "a", "b"])
+
+    def pairs_of(rows: np.ndarray) -> pa.RecordBatch:
+        lists, ids, groups, left, n, before = rows
+        found, at, gap = [np.zeros((0, 2), dtype=np.int64)], np.arange(len(ids)), 1
+        while len(at):
+            at = at[at + gap < len(ids)]
+            # Sets further on in the list are larger still, so what ends here ends for good.
+            at = at[(lists[at] == lists[at + gap]) & (100 * n[at] >= similarity * n[at + gap])]
+            to = at + gap
+            # Two sets that share the shingle before, too, have met there already.
+            new = (groups[at] != groups[to]) & ((before[at] != before[to]) | (before[at] < 0))
+            new &= np.minimum(left[at], left[to]) * (100 + similarity) >= similarity * (n[at] + n[to])
+            x, y = ids[at[new]], ids[to[new]]
+            found.append(np.stack([np.minimum(x, y), np.maximum(x, y)], axis=1))
+            gap += 1
+        pairs = np.unique(np.concatenate(found), axis=0)
+        none = pa.nulls(len(pairs), pa.int64())
+        return pa.RecordBatch.from_arrays([*[none] * len(LISTED), pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], [*LISTED, "a", "b"])
+
+    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, passed = np.zeros((len(LISTED), 0), dtype=np.int64), None
+        for batch in batches:
+            rows = np.hstack([held, np.stack([batch[c].to_numpy() for c in LISTED])])
+            if not rows.shape[1]:
+                continue
+            lists, groups = rows[0], rows[2]
+            passed = lists[0] if passed is None else passed
+            starts = np.flatnonzero(np.append(True, lists[1:] != lists[:-1]))
+            sizes = np.diff(np.append(starts, len(lists)))
+            mixed = np.repeat(np.logical_or.reduceat(groups != np.repeat(groups[starts], sizes), starts), sizes)
+            last = lists == lists[-1]
+            on = (lists == passed) | ((np.repeat(sizes, sizes) > block) & (mixed | last))
+            passed = lists[-1] if on[-1] else passed
+            held = rows[:, last & ~on]
+            yield hand_on(rows[:, on])
+            yield pairs_of(rows[:, mixed & ~last & ~on])
+        yield hand_on(held)
+
+    return pair_up
+
+
+def missing_pairs(classes: DataFrame, similarity: int, block: int = BLOCK) -> DataFrame:
+    """All pairs ``a`` < ``b`` of different ``group`` whose sets may be alike enough, each by the first shingle they share.
+
+    The lists are sorted over all partitions, so that most are paired up where they lie.
+    Only those that are long or cross a border are joined, in blocks of ``block`` rows."""
     rows = classes.select("id", "n", "group", "firsts", F.posexplode("firsts").alias("at", "list")).select(
-        "list", "id", "group", (F.col("n") - F.col("at")).alias("left"), "n", F.when(F.col("at") > 0, F.get("firsts", F.col("at") - 1)).alias("before"))
+        "list", "id", "group", (F.col("n") - F.col("at")).alias("left"), "n", F.when(F.col("at") > 0, F.get("firsts", F.col("at") - 1)).otherwise(-1).alias("before"))
+    dealt = rows.repartitionByRange("list", "n", "id").sortWithinPartitions("list", "n")
+    found = materialize(dealt.mapInArrow(_pairs_within(similarity, block), ", ".join(f"{c} long" for c in (*LISTED, "a", "b"))), "listed-pairs")
+    rows = found.where("a is null").select(*LISTED)
     # Where all rows of a list share the shingle before, they have met there already.
-    met = F.count("before") == F.count("*")
-    lists = rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), (F.min("group") < F.max("group")).alias("mixed"),
-                                     (met & (F.min("before") == F.max("before"))).alias("met"))
-    lists = materialize(lists.where("mixed and not coalesce(met, false)").select("list", "blocks"), "mixed-lists")
-    rows = materialize(rows.join(bounded_broadcast(lists), "list"), "list-rows")
+    met = (F.min("before") == F.max("before")) & (F.min("before") >= 0)
+    lists = rows.groupBy("list").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), (F.min("group") < F.max("group")).alias("mixed"), met.alias("met"))
+    lists = materialize(lists.where("mixed and not met").select("list", "blocks"), "mixed-lists")
+    rows = rows.join(bounded_broadcast(lists), "list")
     # Each row of a long list is in one block on the left and in all blocks on the right.
     x = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).drop("blocks").alias("x")
     y = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks").alias("y")
     enough = F.least("x.left", "y.left") * (100 + similarity) >= similarity * (F.col("x.n") + F.col("y.n"))
-    first = F.col("x.before").isNull() | F.col("y.before").isNull() | (F.col("x.before") != F.col("y.before"))
-    return (x.join(y, (F.col("x.list") == F.col("y.list")) & (F.col("x.block") == F.col("y.block")) & (F.col("x.id") < F.col("y.id"))
-                   & (F.col("x.group") != F.col("y.group")) & enough & first)
-            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+    first = (F.col("x.before") < 0) | (F.col("x.before") != F.col("y.before"))
+    joined = x.join(y, (F.col("x.list") == F.col("y.list")) & (F.col("x.block") == F.col("y.block")) & (F.col("x.id") < F.col("y.id"))
+                    & (F.col("x.group") != F.col("y.group")) & enough & first).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    return found.where("a is not null").select("a", "b").unionByName(joined).distinct()
 
 
 def _may_overlap(similarity: int):

@@ -86,6 +86,22 @@ def test_near_copies(rows, size):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+@pytest.mark.parametrize("block,partitions", [(2, 1), (5, 8), (1000, 3)])
+def test_no_pair_is_missing_wherever_lists_are_cut(rows, spark, block, partitions):
+    made, df = rows
+    texts = df.where("doc_id is not null").dropDuplicates(["doc_id"])
+    classes = near_dedup.sketch_documents(texts, 2, 80, np.zeros(0, np.int64), "doc_id", "text").where("n > 0").selectExpr("*", "id div 40 AS group")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        found = {(r.a, r.b) for r in near_dedup.missing_pairs(classes, 80, block).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    sets = {r[0]: set(near_dedup.shingle_hashes((r[1] or "").encode(), 2).tolist()) for r in made if r[0] is not None}
+    alike = {(a, b) for a in sets for b in sets if a < b and a // 40 != b // 40 and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert alike and alike <= found
+
+
 def test_near_copies_of_short_texts(spark):
     """Sets of four and five shingles are linked, those of three and four are not."""
     texts = ["a b c d e", "a b c d e f", "a b c d", "B C d e f g", "p q", "P Q", "p q r"]
