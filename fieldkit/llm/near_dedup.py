@@ -16,7 +16,8 @@ One hash function orders all shingles, and a document's sketch is its smallest h
    one order, common ones last.  Two sets that are alike enough must share a shingle near
    the start of both, so documents meet in the lists of their first shingles, and only if
    what follows there is enough for the overlap.  Members of one group don't meet again.
-   Counts of the shingles by bucket rule out most pairs before any text is read.
+   Which buckets hold an odd number of shingles, and then how many each holds, rules out most
+   pairs before any text is read.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ SEARCHES = (((1,), 6), ((1, 2, 3, 4), SKETCH))
 SAMPLED = 16  # one document in so many tells which shingles are common
 COMMON = 1 << 17  # shingles at most
 BLOCK = 1000  # rows of a long list that one task compares with the whole list
-BUCKETS = 512  # in which the shingles of each set are counted
+BUCKETS = 512  # in which the shingles of each set are counted, a multiple of 64
 ESTIMATE_SLACK = 0.4  # a pair at the threshold falls below its estimate by this much once in ten million
 
 _U = np.uint64
@@ -85,9 +86,10 @@ def common_shingles(docs: DataFrame, shingle_words: int, id_col: str, text_col:
 
 
 def sketch_documents(docs: DataFrame, shingle_words: int, similarity: int, common: np.ndarray, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``n`` shingles, ``set_a`` and ``set_b`` (a 128-bit sum over the set), ``sketch``, ``firsts`` and ``counts``.
+    """``id``, ``n`` shingles, ``set_a`` and ``set_b`` (a 128-bit sum over the set), ``sketch``, ``firsts``, ``counts`` and ``odd``.
 
-    ``counts`` has one byte for each bucket, the number of shingles that fall into it.
+    ``counts`` has one byte for each bucket, the number of shingles that fall into it, and
+    ``odd`` one bit, whether that number is odd.
     ``firsts`` are the first shingles in an order that puts the ``common`` ones last: as many
     as a set may have before the first one that it shares with a set that is alike enough."""
     order = np.argsort(common)
@@ -104,20 +106,22 @@ def sketch_documents(docs: DataFrame, shingle_words: int, similarity: int, commo
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, sums, sketches, firsts, counts = [], [], [], [], []
+            n, sums, sketches, firsts, counts, odd = [], [], [], [], [], []
             for text in batch["text"].cast(pa.large_binary()):
                 h = shingle_hashes(text.as_py() or b"", shingle_words)
                 n.append(len(h))
                 sums.append((int(h.sum()), int(mix(h.view(np.uint64) + _U(1)).sum().view(np.int64))) if len(h) else (0, 0))
                 sketches.append(h[:SKETCH])
                 firsts.append(firsts_of(h) if len(h) else h)
-                counts.append(np.minimum(np.bincount(h % BUCKETS, minlength=BUCKETS), 255).astype(np.uint8).tobytes())
+                in_bucket = np.bincount(h % BUCKETS, minlength=BUCKETS)
+                counts.append(np.minimum(in_bucket, 255).astype(np.uint8).tobytes())
+                odd.append(np.packbits((in_bucket & 1).astype(bool)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(n, pa.int64()), pa.array([a for a, _ in sums], pa.int64()), pa.array([b for _, b in sums], pa.int64()),
-                 lists(sketches), lists(firsts), pa.array(counts, pa.binary())], ["id", "n", "set_a", "set_b", "sketch", "firsts", "counts"])
+                 lists(sketches), lists(firsts), pa.array(counts, pa.binary()), lists(odd)], ["id", "n", "set_a", "set_b", "sketch", "firsts", "counts", "odd"])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        sketch, "id long, n long, set_a long, set_b long, sketch array<long>, firsts array<long>, counts binary")
+        sketch, "id long, n long, set_a long, set_b long, sketch array<long>, firsts array<long>, counts binary, odd array<long>")
 
 
 def _neighbours(similarity: int, gaps: tuple[int, ...]):
@@ -240,6 +244,15 @@ def missing_pairs(classes: DataFrame, similarity: int, block: int = BLOCK) -> Da
     return found.where("a is not null").select("a", "b").unionByName(joined).distinct()
 
 
+def differ_little(pairs: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
+    """The pairs that the buckets with an odd number of shingles don't rule out.
+
+    Each such bucket of one set that is even in the other holds a shingle that they don't share."""
+    a, b = (classes.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("odd").alias(f"odd_{x}")) for x in "ab")
+    apart = sum(F.bit_count(F.get("odd_a", F.lit(i)).bitwiseXOR(F.get("odd_b", F.lit(i)))) for i in range(BUCKETS // 64))
+    return pairs.join(a, "a").join(b, "b").where(apart * (100 + similarity) <= (F.col("n_a") + F.col("n_b")) * (100 - similarity)).select("a", "b")
+
+
 def _may_overlap(similarity: int):
     """Whether two sets may be alike enough: they share no more than the sum of the smaller counts, bucket by bucket."""
 
@@ -280,7 +293,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, similarity: int =
 
     sketches = materialize(sketch_documents(docs, shingle_words, similarity, common_shingles(docs, shingle_words, id_col, text_col), id_col, text_col), "sketches")
     same_set = ["n", "set_a", "set_b"]
-    classes = materialize(sketches.where("n > 0 and id is not null").groupBy(*same_set, "sketch", "firsts", "counts").agg(F.min("id").alias("id"), F.count("*").alias("members")), "set-classes")
+    classes = materialize(sketches.where("n > 0 and id is not null").groupBy(*same_set, "sketch", "firsts", "counts", "odd").agg(F.min("id").alias("id"), F.count("*").alias("members")), "set-classes")
     sketch_a, sketch_b = (classes.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
     shared, union = F.array_intersect("sketch_a", "sketch_b"), F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     estimate = F.size(F.array_intersect(union, shared)) / F.size(union)
@@ -305,7 +318,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, similarity: int =
         near, tried = smallest_reachable(near.unionByName(links(likely_among(pairs)))), tried.unionByName(pairs)
     # Nearly all pairs of the exact search only share common shingles; their counts tell, and no text moves.
     counts_a, counts_b = (classes.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("counts").alias(f"counts_{x}")) for x in "ab")
-    missing = materialize(missing_pairs(grouped(), similarity), "missing-pairs")
+    missing = materialize(differ_little(missing_pairs(grouped(), similarity), classes, similarity), "missing-pairs")
     missing = missing.join(counts_a, "a").join(counts_b, "b").where(_may_overlap(similarity)("counts_a", "counts_b", "n_a", "n_b")).select("a", "b")
     near = smallest_reachable(near.unionByName(links(materialize(missing, "missing-pairs"))))
     roots = near.withColumnsRenamed({"a": "first", "b": "root"})

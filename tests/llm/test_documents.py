@@ -94,7 +94,8 @@ def test_no_pair_is_missing_wherever_lists_are_cut(rows, spark, block, partition
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
     try:
-        found = {(r.a, r.b) for r in near_dedup.missing_pairs(classes, 80, block).collect()}
+        pairs = near_dedup.missing_pairs(classes, 80, block)
+        found = {(r.a, r.b) for r in near_dedup.differ_little(pairs, classes, 80).collect()}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     sets = {r[0]: set(near_dedup.shingle_hashes((r[1] or "").encode(), 2).tolist()) for r in made if r[0] is not None}
