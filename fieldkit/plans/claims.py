@@ -3,10 +3,11 @@ table and profile it.  Each takes (spark, base_dir) and returns a DataFrame."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import profiling
+from ..operators.history import versions
 from ..session import materialize, scratch_dir
 from ..sources import claims as C
 from ._io import saved, table
@@ -103,6 +104,22 @@ def claims_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.latest_per_claim(acc)
 
 
+def claims_history(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Write every version of each claim with the time it was valid, the records that don't
+    fit the schema and what became of each file (``history``, ``quarantine`` and
+    ``file_status`` below ``out``); return the first.  A resubmission that changes nothing is no version."""
+    out = out or scratch_dir(spark, "claims-history")
+    files = C.read_claim_files(spark, table(base_dir, "claim_files"))
+    parsed = materialize(C.parse_claims(files), "parsed-claims")
+    saved(C.quarantined_claims(parsed), out, "quarantine")
+    saved(C.file_status(files, parsed), out, "file_status")
+    submitted = C.accepted_claims(parsed).where("claim_id IS NOT NULL")
+    history = versions(submitted, "claim_id", ["modified_at", "path", "record_no"], C.CLAIM_COLUMNS)
+    before = F.lag("total_claim_amount").over(Window.partitionBy("claim_id").orderBy("version"))
+    return saved(history.select("claim_id", "version", "valid_from", "valid_to", (F.col("total_claim_amount") - before).alias("amount_change"),
+                                "path", *[c for c in C.CLAIM_COLUMNS if c != "claim_id"]), out, "history")
+
+
 def claims_incremental_load(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Merge the claims files that ``out`` doesn't hold yet into its table keyed by
     claim id, later submissions replacing earlier ones.

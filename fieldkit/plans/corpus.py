@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import clean_text as clean, word_count as words
 from ..operators import profiling
+from ..operators.keywords import keywords
 from ..sources import forum, web
 from ..session import materialize, scratch_dir
 from ..sources.sinks import write_csv
@@ -74,6 +75,13 @@ def corpus_ingest_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest_status(web_pages(spark, base_dir), forum_listings(spark, base_dir))
 
 
+def source_keywords(spark: SparkSession, base_dir: str, top: int = 20) -> DataFrame:
+    """What each source writes about: the words that most set it apart from the rest of the
+    corpus.  A text that a source repeats, as when a page is fetched again, counts once."""
+    corpus = corpus_rows(web_pages(spark, base_dir), forum_listings(spark, base_dir))
+    return keywords(corpus.select("source_name", "text").distinct(), "source_name", "text", top)
+
+
 def word_count_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     corpus = corpus_rows(web_pages(spark, base_dir), forum_listings(spark, base_dir))
     # Parse each page once: the summary and the quartiles read the counts several times.

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import backtest as bt
-from ..operators import configs, portfolio, profiling, reports
+from ..operators import configs, forecasts, portfolio, profiling, reports
 from ..operators import evaluation as ev
 from ..operators.indicators import (PRICE, IndicatorPlan, gain_of, indicator_frame,
                                     loss_of, price_change, rsi_col, sma_col, ema_col)
@@ -61,6 +61,16 @@ def quotes_quarantine(spark: SparkSession, base_dir: str, out: str | None = None
     return saved(quarantine_quotes(quotes(spark, base_dir)), out or scratch_dir(spark, "quotes-quarantine"), "quarantine")
 
 
+def daily_price_bars(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Write the first, greatest, least and last price of each symbol and date to the table
+    ``bars``, however often the symbol is priced; dates without a usable price have no row."""
+    priced = clean_prices(spark, base_dir).where("price IS NOT NULL")
+    bars = priced.groupBy("symbol", F.to_date("ts").alias("date")).agg(
+        F.min_by("price", "ts").alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", "ts").alias("close"), F.count("*").alias("n_prices"))
+    return saved(bars, out or scratch_dir(spark, "daily-bars"), "bars")
+
+
 def quotes_null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw_null_counts(quotes(spark, base_dir))
 
@@ -314,6 +324,14 @@ def forecast_evaluation(spark: SparkSession, base_dir: str, out: str | None = No
     return saved(metrics, out or scratch_dir(spark, "forecast-evaluation"), "metrics")
 
 
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol and model: would holding whenever the model expected a rise have beaten
+    buy-and-hold after costs?  Only forecasts issued by the time of the trade count."""
+    rows, spec = _series_returns(spark, base_dir, {})
+    issued = spark.read.parquet(table(base_dir, "forecasts"))
+    return forecasts.backtest(_forward(rows, spec, "ts", "next_ts"), issued, COST)
+
+
 # ---------------------------------------------------------------- parameter search
 
 GRID_SHORT = (5, 10, 15, 20, 25)
@@ -325,10 +343,10 @@ def grid_pairs(shorts=GRID_SHORT, longs=GRID_LONG) -> list[tuple[int, int]]:
     return [(s, l) for s in shorts for l in longs if s < l]
 
 
-def ma_grid_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+def ma_grid_scores(spark: SparkSession, base_dir: str, shorts=GRID_SHORT, longs=GRID_LONG) -> DataFrame:
     """Score = sum of signal x next row's return per window pair; all pairs are
-    scored in one pass over the series (one shuffle, twelve SMA columns)."""
-    pairs = grid_pairs()
+    scored in one pass over the series (one shuffle, one SMA column per window)."""
+    pairs = grid_pairs(shorts, longs)
     strategies = {f"g{i}": MovingAverageCrossover(s, l) for i, (s, l) in enumerate(pairs)}
     df, spec = _series_returns_signals_only(spark, base_dir, strategies)
     df = _forward(df, spec, "ret", "fwd")
@@ -359,6 +377,18 @@ def ma_parameter_search(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.col("b.score").alias("best_score"))
 
 
+def portfolio_ma_search(spark: SparkSession, base_dir: str, shorts=range(5, 51, 5), longs=range(20, 201, 20)) -> DataFrame:
+    """Rank the window pairs of the given ranges by their mean score over all symbols, each
+    counted once.  Means within 1e-9 of each other are equal and share a rank."""
+    score = F.col("score")
+    by_pair = ma_grid_scores(spark, base_dir, shorts, longs).groupBy("short_window", "long_window").agg(
+        F.count("*").alias("n_symbols"), F.avg(score).alias("mean_score"), F.count_if(score > 1e-12).alias("n_positive"))
+    # One row for each pair that the caller asked for, so they fit into one array.
+    pairs = by_pair.agg(F.collect_list(F.struct("*")).alias("pairs"))
+    better = F.size(F.filter("pairs", lambda p: p["mean_score"] > F.col("mean_score") + 1e-9))
+    return pairs.select("pairs", F.inline("pairs")).select(*by_pair.columns, (better + 1).alias("rank"))
+
+
 def ma_holdout_backtest(spark: SparkSession, base_dir: str, shorts=GRID_SHORT, longs=GRID_LONG) -> DataFrame:
     """Per symbol: the best window pair on the first half of the rows, backtested on the second half.
 
