@@ -67,14 +67,20 @@ def _count_grams(order: int):
 def shared_backoff(docs: DataFrame, text_col: str) -> DataFrame:
     """``gram`` of four characters and ``p``: how likely the last follows the others in any document.
 
-    Kneser-Ney with one more level: how many different characters precede the last three."""
+    As Kneser-Ney has it, an n-gram counts as often as different characters precede it, here
+    and one level further down.  Nothing but the edge precedes those at the start of a word,
+    so they count as often as they occur.  Null and empty texts add nothing, repeated rows
+    add to occurrences only."""
     rows = docs.select(F.lit(0).alias("label"), F.col(text_col).alias("text"))
-    grams = rows.mapInPandas(_count_grams(ORDER - 1), "label int, gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    longer = rows.mapInPandas(_count_grams(ORDER), "label int, gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    grams = longer.groupBy(F.substring("gram", 2, ORDER - 1).alias("gram")).agg(F.sum("n").alias("n"), F.count("*").alias("preceding"))
     context, tail, middle = (F.substring("gram", a, n) for a, n in ((1, 3), (2, 3), (2, 2)))
+    count = F.when(F.col("gram").startswith(" "), F.col("n")).otherwise(F.col("preceding"))
     of_context = Window.partitionBy(context)
-    total, followers = F.sum("n").over(of_context), F.count("*").over(of_context)
-    continued = F.count("*").over(Window.partitionBy(tail)) / F.count("*").over(Window.partitionBy(middle))
-    return grams.select("gram", ((F.col("n") - DISCOUNT + DISCOUNT * followers * continued) / total).alias("p"))
+    total, followers = F.sum(count).over(of_context), F.count("*").over(of_context)
+    of_tail = F.when(tail.startswith(" "), F.col("n")).otherwise(1)
+    continued = F.sum(of_tail).over(Window.partitionBy(tail)) / F.sum(of_tail).over(Window.partitionBy(middle))
+    return grams.select("gram", ((count - DISCOUNT + DISCOUNT * followers * continued) / total).alias("p"))
 
 
 @dataclass
@@ -136,8 +142,10 @@ def _fit_scale(ratios: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tup
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Learn from about ``max_rows`` labelled documents, half of them toxic if there are enough.
 
-    The held-out fold is left out, and so are labels other than 0 and 1.  The shared counts come from every document.  Without
-    labels of both kinds, every text scores 0."""
+    The held-out fold is left out, and so are labels other than 0 and 1.  An id with several
+    labels is toxic if any of them says so, and each row of a repeated id is learned from.
+    The shared counts come from every document.  Without labels of both kinds, or without
+    documents that have them, every text scores 0."""
     usable = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull() & (fold(F.col(id_col)) != HELD_OUT_FOLD)).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("label"))
     sizes = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
     if set(sizes) != {0, 1}:

@@ -1,7 +1,9 @@
 """Language and toxicity on texts made up for the tests, judged on documents they did not learn from."""
 
 import random
+import re
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
@@ -53,6 +55,37 @@ def test_toxicity(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_shared_backoff_equals_plain_counting(spark):
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choices("abcé", k=rng.randint(1, 6))) for _ in range(rng.randint(1, 40))) for _ in range(30)]
+    texts += [None, "", "12 %", texts[0], "abca" * 5000]
+    got = toxicity.shared_backoff(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3), "text").collect()
+
+    occurs, before = Counter(), defaultdict(set)
+    for word in re.findall("[abcé]+", " ".join(t or "" for t in texts)):
+        padded = "    " + word + " "
+        for end in range(5, len(padded) + 1):
+            for size in (3, 4):
+                occurs[padded[end - size:end]] += 1
+                before[padded[end - size:end]].add(padded[end - size - 1])
+
+    def count(gram):
+        return occurs[gram] if gram[0] == " " else len(before[gram])
+
+    def chance(gram):
+        same = [count(g) for g in occurs if len(g) == len(gram) and g[:-1] == gram[:-1]]
+        return count(gram) / sum(same) if len(gram) == 3 else (count(gram) - 0.75 + 0.75 * len(same) * chance(gram[1:])) / sum(same)
+
+    assert {r.gram for r in got} == {g for g in occurs if len(g) == 4} and len(got) == len({r.gram for r in got})
+    assert all(abs(r.p - chance(r.gram)) < 1e-12 for r in got)
+
+
+def test_toxicity_without_documents(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int"))
+    assert docs.select(toxicity.toxicity_score(F.col("text"), model)).count() == 0
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
