@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators.backtest import signal_frame
 from ..operators.indicators import sma_col
-from ..operators.series import SeriesSpec, core_rows, number_rows
+from ..operators.series import DEFAULT_BLOCK_ROWS, SeriesSpec, core_rows, number_rows
 from ..operators.strategies import MovingAverageCrossover
 from ..operators.upsert import append_rows, latest_rows, read_rows, write_batch_output
 from ..sources.quotes import (CLEAN_COLUMNS, QUOTES_SCHEMA, clean_quotes, quarantine_quotes,
@@ -54,7 +54,7 @@ def run_clean_stream(spark: SparkSession, landing: str, root: str) -> None:
 
 
 def run_signal_stream(spark: SparkSession, landing: str, root: str, short: int = 20,
-                      long: int = 50, block_rows: int = 1_000_000) -> None:
+                      long: int = 50, block_rows: int = DEFAULT_BLOCK_ROWS) -> None:
     """Keep SMA crossover signals current as feed files land.
 
     A batch can only change signals from its earliest bar per symbol onward, and
