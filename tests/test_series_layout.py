@@ -1,7 +1,10 @@
 """Long series are spread over tasks, and long averages are made of shorter ones."""
 
+import gzip
+
 from fieldkit.operators.indicators import IndicatorPlan, window_sums
 from fieldkit.operators.series import SeriesSpec
+from fieldkit.plans import prices
 
 
 def test_a_block_is_a_small_share_of_a_long_series():
@@ -16,3 +19,11 @@ def test_long_windows_are_made_of_halves():
     assert max(n for n, parts in sums.items() if parts is None) < 100
     order = list(sums)
     assert all(order.index(part) < order.index(n) for n, parts in sums.items() for part in parts or ())
+
+
+def test_exports_take_little_disk(spark, odd, tmp_path):
+    for job, folder in ((prices.portfolio_signal_export, "a"),):
+        job(spark, odd, str(tmp_path / folder))
+        files = [*(tmp_path / folder / "signals").rglob("*.csv*")]
+        texts = [f for f in files if not f.name.startswith(".")]
+        assert texts and all(gzip.open(f, "rt", encoding="utf-8").readline().startswith("symbol,ts,price,") for f in texts)
