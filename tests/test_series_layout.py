@@ -22,7 +22,7 @@ def test_long_windows_are_made_of_halves():
 
 
 def test_exports_take_little_disk(spark, odd, tmp_path):
-    for job, folder in ((prices.portfolio_signal_export, "a"),):
+    for job, folder in ((prices.portfolio_signal_export, "a"), (prices.signal_csv_export, "b")):
         job(spark, odd, str(tmp_path / folder))
         files = [*(tmp_path / folder / "signals").rglob("*.csv*")]
         texts = [f for f in files if not f.name.startswith(".")]
