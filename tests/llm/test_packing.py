@@ -27,6 +27,12 @@ def test_ids_equal_those_of_the_tokenizer(tokenizer_path):
         assert found == struct.pack(f"<{len(ids := plain.encode(text or '', add_special_tokens=False).ids)}I", *ids)
 
 
+def test_long_texts_are_encoded_a_few_at_a_time(tokenizer_path):
+    texts = iter(["word " * 20_000] * 40)
+    next(WordTokenizer(tokenizer_path).encode(texts))
+    assert len(list(texts)) >= 28
+
+
 def test_round_trip(spark, tokenizer_path):
     made, to_df = documents(spark, n=60)
     limit, tokenizer = 128, Tokenizer.from_file(tokenizer_path)
