@@ -11,7 +11,9 @@ import pandas as pd
 import pytest
 
 from fieldkit.operators import portfolio
+from fieldkit.operators.configs import Config
 from fieldkit.operators.series import SeriesSpec
+from fieldkit.operators.strategies import HybridStrategy, RSIStrategy
 from fieldkit.plans import prices
 
 from . import reference_series as ref
@@ -128,6 +130,16 @@ def test_holdout_windows_come_from_the_first_half(spark, data_root, monkeypatch)
     assert_same(got, pd.DataFrame(want, columns=cols), ["symbol"], rel=1e-8, abs_=1e-12)
 
 
+def test_configs_are_worked_out_once(spark):
+    # Settings read anew for each bar, or a signal that is one long expression, take most of the time.
+    bars = spark.createDataFrame([("A", START, 1.0, 1)], "symbol string, ts timestamp_ntz, price double, rn long")
+    valid = [Config(1, "x", HybridStrategy(2, 3, 2), 0.0), Config(2, "y", RSIStrategy(2), 0.0)]
+    rows, _ = portfolio.config_rows(bars, SeriesSpec("symbol", "ts", 5000), valid)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode([[1,x,hybrid," in plan
+    assert max(map(len, plan.splitlines())) < 3000
+
+
 def test_portfolio_without_a_valid_config(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.001")
     spark.read.parquet(f"{folder}/quotes.parquet").limit(50).write.parquet(str(tmp_path / "quotes.parquet"))
