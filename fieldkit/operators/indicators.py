@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,12 +99,15 @@ def _recursive_stage(df: DataFrame, spec: SeriesSpec, plan: IndicatorPlan) -> Da
             {"_gain": gain_of(change), "_loss": loss_of(change)}).drop("_change")
     schema = T.StructType(list(df.schema.fields) + [T.StructField(c, T.DoubleType()) for c in averages])
 
-    def smooth(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(RN, kind="stable")
-        return rows.assign(**{name: rows[source].astype("float64").ewm(com=com, adjust=False).mean()
-                              for name, (source, com) in averages.items()})
+    def smooth(rows: pa.Table) -> pa.Table:
+        # Only prices, gains and losses become pandas series; the other columns pass through as they are.
+        rows = rows.sort_by(RN)
+        series = {source: rows[source].to_pandas().astype("float64") for source, _ in averages.values()}
+        for name, (source, com) in averages.items():
+            rows = rows.append_column(name, pa.array(series[source].ewm(com=com, adjust=False).mean(), from_pandas=True))
+        return rows
 
-    out = df.groupBy(spec.key, BLOCK).applyInPandas(smooth, schema)
+    out = df.groupBy(spec.key, BLOCK).applyInArrow(smooth, schema)
     return out.withColumns({c: _null_nan(F.col(c)) for c in averages}).drop("_gain", "_loss")
 
 
