@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from typing import Callable, Protocol
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -286,13 +287,14 @@ class PandasStrategy:
         schema = T.StructType(list(df.schema.fields) + [T.StructField(out, T.IntegerType())])
         fn = self.fn
 
-        def run(pdf: pd.DataFrame) -> pd.DataFrame:
-            pdf = pdf.sort_values(RN, kind="stable").reset_index(drop=True)
-            sig = pd.Series(fn(pdf[PRICE].astype("float64")), index=pdf.index)
-            pdf[out] = sig.fillna(0).astype("int32")
-            return pdf
+        def run(rows: pa.Table) -> pa.Table:
+            # Only the prices become a pandas series; the other columns pass through as they are.
+            rows = rows.sort_by(RN)
+            prices = rows[PRICE].to_pandas().astype("float64").rename(PRICE)
+            signal = pd.Series(fn(prices), index=prices.index).fillna(0).astype("int32")
+            return rows.append_column(out, pa.array(signal))
 
-        return df.groupBy(spec.key, BLOCK).applyInPandas(run, schema)
+        return df.groupBy(spec.key, BLOCK).applyInArrow(run, schema)
 
     def indicators(self):
         null = F.lit(None).cast("double")
