@@ -114,6 +114,13 @@ def test_best_configs(spark):
         portfolio.best_configs(*returns, ("sharpe",))
 
 
+def test_configs_add_only_their_signals_to_the_bars(spark):
+    rows = made_up_rows(8)
+    bars, marks = returns_of(spark, rows, 5)
+    assert bars.count() == len({(symbol, rn) for _, _, _, symbol, _, _, rn, _ in rows})
+    assert marks.count() == sum(signal != 0 or rn == 1 for *_, rn, signal in rows)
+
+
 def test_holdout_windows_come_from_the_first_half(spark, data_root, monkeypatch):
     monkeypatch.setattr(prices, "SPEC", SeriesSpec("symbol", "ts", 120))
     clean, want = ref.clean_frame(os.path.join(data_root, "sf0.001")), []
