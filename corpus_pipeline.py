@@ -22,7 +22,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language_id.fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = docs.select(F.struct("*").alias("doc"), language_id.predict_language(F.col("text"), model).alias("found")).where(F.col("found.lang") != language_id.UNKNOWN)
+    # Out of an array: as a plain column, the condition would have each text judged a second time, by a Python worker of its own.
+    found = F.explode(F.array(language_id.predict_language(F.col("text"), model))).alias("found")
+    judged = docs.select(F.struct("*").alias("doc"), found).where(F.col("found.lang") != language_id.UNKNOWN)
     return judged.select(*(F.coalesce("doc.lang", "found.lang").alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns))
 
 

@@ -30,3 +30,10 @@ def test_unlabelled_documents_stay(spark):
     bare = [(r[0], r[1], None, *r[3:]) for r in made]
     kept = corpus_pipeline.keep_known_languages(spark, to_df(bare), "")
     assert sorted(map(str, kept.collect())) == sorted(map(str, to_df([r for r in bare if any(c.isalpha() for c in r[1] or "")]).collect()))
+
+
+def test_each_text_is_judged_once(spark):
+    _, to_df = documents(spark)
+    docs = to_df([(1, "made up", "aa", *"wxyz"), (2, "words", "bb", *"wxyz"), (3, "for tests", "aa", *"wxyz")])
+    plan = corpus_pipeline.keep_known_languages(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
