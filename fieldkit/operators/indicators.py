@@ -3,14 +3,16 @@ gains and losses, RSI and simple returns.
 
 Bounded frames (SMA, lags) run as JVM window functions per (key, block) with
 halo rows.  Recursive averages (EMA, RSI smoothing) have no window frame; they run
-in one pandas pass per (key, block) group, started ``decay_horizon`` rows early so
+in a pandas pass over whole (key, block) groups, started ``decay_horizon`` rows early so
 block edges are invisible in the result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,9 +84,27 @@ def _null_nan(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[pa.Table]:
+    """The rows of ``batches``, which are sorted by the number ``group``, as tables that cut no group."""
+    waiting: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        groups = batch[group].to_numpy()
+        if groups[-1] != last:
+            start = int(np.searchsorted(groups, groups[-1]))
+            if waiting or start:
+                yield pa.Table.from_batches([*waiting, batch.slice(0, start)])
+            waiting, last, batch = [], groups[-1], batch.slice(start)
+        waiting.append(batch)
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def _recursive_stage(df: DataFrame, spec: SeriesSpec, plan: IndicatorPlan) -> DataFrame:
-    """EMAs of price and RSI's smoothed gains and losses, one pandas pass per
-    (key, block) group."""
+    """EMAs of price and RSI's smoothed gains and losses, in one pandas pass over the
+    (key, block) groups of each partition."""
     emas = sorted(plan.ema)
     rsis = sorted(plan.rsi)
     if not emas and not rsis:
@@ -98,16 +118,22 @@ def _recursive_stage(df: DataFrame, spec: SeriesSpec, plan: IndicatorPlan) -> Da
         df = df.withColumn("_change", price_change(spec)).withColumns(
             {"_gain": gain_of(change), "_loss": loss_of(change)}).drop("_change")
     schema = T.StructType(list(df.schema.fields) + [T.StructField(c, T.DoubleType()) for c in averages])
-
-    def smooth(rows: pa.Table) -> pa.Table:
-        # Only prices, gains and losses become pandas series; the other columns pass through as they are.
-        rows = rows.sort_by(RN)
-        series = {source: rows[source].to_pandas().astype("float64") for source, _ in averages.values()}
-        for name, (source, com) in averages.items():
-            rows = rows.append_column(name, pa.array(series[source].ewm(com=com, adjust=False).mean(), from_pandas=True))
-        return rows
-
-    out = df.groupBy(spec.key, BLOCK).applyInArrow(smooth, schema)
+    sources = sorted({source for source, _ in averages.values()})
+
+    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, "_group"):
+            group = rows["_group"].to_numpy()
+            # Only prices, gains and losses become pandas columns; the others pass through as they are.
+            series = rows.select(sources).to_pandas().astype("float64").groupby(group)
+            rows = rows.drop_columns("_group")
+            by_com = {com: series.ewm(com=com, adjust=False).mean() for com in {com for _, com in averages.values()}}
+            for name, (source, com) in averages.items():
+                rows = rows.append_column(name, pa.array(by_com[com][source].to_numpy(), from_pandas=True))
+            yield from rows.combine_chunks().to_batches()
+
+    # Short series share a batch: a call for each of them would cost far more than its rows.
+    ordered = df.withColumn("_group", F.xxhash64(spec.key, BLOCK)).repartition("_group").sortWithinPartitions("_group", RN)
+    out = ordered.mapInArrow(smooth, schema)
     return out.withColumns({c: _null_nan(F.col(c)) for c in averages}).drop("_gain", "_loss")
 
 

@@ -2,7 +2,12 @@
 
 import gzip
 
-from fieldkit.operators.indicators import IndicatorPlan, window_sums
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pytest
+
+from fieldkit.operators.indicators import IndicatorPlan, indicator_frame, whole_groups, window_sums
 from fieldkit.operators.series import SeriesSpec
 from fieldkit.plans import prices
 
@@ -12,6 +17,28 @@ def test_a_block_is_a_small_share_of_a_long_series():
     assert IndicatorPlan(sma={200}, rsi={21}).spec_for(SeriesSpec()).block_rows <= 100_000
 
 
+@pytest.mark.parametrize("size", [1, 3, 7, 100])
+def test_tables_hold_whole_groups(size):
+    groups = np.repeat([-5, 0, 2, 3, 9], [1, 8, 2, 1, 5])
+    rows = pa.RecordBatch.from_arrays([pa.array(groups), pa.array(range(len(groups)))], ["g", "i"])
+    tables = [*whole_groups((rows.slice(at, size) for at in range(0, len(groups) + size, size)), "g")]
+    assert [i for t in tables for i in t["i"].to_pylist()] == [*range(len(groups))]
+    seen = [g for t in tables for g in set(t["g"].to_pylist())]
+    assert len(seen) == len(set(seen)) == 5
+    assert size < 100 or len(tables) == 2  # short groups share a table
+
+
+def test_averages_of_many_short_series(spark):
+    """Prices are made up for the test; some are missing."""
+    prices_of = {f"s{k}": [None if (k * i) % 7 == 3 else 10.0 + (k * i * i) % 13 for i in range(1 + k % 9)] for k in range(60)}
+    clean = spark.createDataFrame([(s, i, p, i + 1) for s, ps in prices_of.items() for i, p in enumerate(ps)], "symbol string, ts long, price double, rn long")
+    frame = indicator_frame(clean, SeriesSpec(), IndicatorPlan(ema={3}, rsi={2}))
+    assert "FlatMapGroups" not in frame._jdf.queryExecution().executedPlan().toString()  # no Python call for each series
+    got = {(r.symbol, r.ts): r.ema_3 for r in frame.collect()}
+    want = {(s, i): None if np.isnan(v) else v for s, ps in prices_of.items() for i, v in enumerate(pd.Series(ps, dtype="float64").ewm(span=3, adjust=False).mean())}
+    assert got == want
+
+
 def test_long_windows_are_made_of_halves():
     sums = window_sums({50, 200, 333})
     assert {50, 200, 333} <= sums.keys()
