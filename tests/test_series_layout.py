@@ -9,6 +9,7 @@ import pytest
 
 from fieldkit.operators.indicators import IndicatorPlan, indicator_frame, whole_groups, window_sums
 from fieldkit.operators.series import SeriesSpec
+from fieldkit.operators.strategies import MovingAverageCrossover
 from fieldkit.plans import prices
 
 
@@ -17,6 +18,12 @@ def test_a_block_is_a_small_share_of_a_long_series():
     assert IndicatorPlan(sma={200}, rsi={21}).spec_for(SeriesSpec()).block_rows <= 100_000
 
 
+def test_blocks_of_short_windows_are_short():
+    # Each window of a search over many keeps a block in memory.
+    assert 200 <= IndicatorPlan(sma={200}).spec_for(SeriesSpec()).block_rows <= 20_000 + 100
+    assert IndicatorPlan(sma={200}).spec_for(SeriesSpec(block_rows=300)).block_rows == 300
+
+
 @pytest.mark.parametrize("size", [1, 3, 7, 100])
 def test_tables_hold_whole_groups(size):
     groups = np.repeat([-5, 0, 2, 3, 9], [1, 8, 2, 1, 5])
@@ -39,6 +46,16 @@ def test_averages_of_many_short_series(spark):
     assert got == want
 
 
+def test_searched_signals_take_one_column(spark, tmp_path):
+    rows = [("A", f"2024-01-{d:02d} 00:00:00", 10.0 + d % 5, "2024-02-01T00:00:00Z") for d in range(1, 29)]
+    feed = spark.createDataFrame(rows, "symbol string, ts string, price double, received_at string")
+    feed.select("symbol", feed.ts.cast("timestamp_ntz"), "price", feed.received_at.cast("timestamp")).write.parquet(str(tmp_path / "quotes.parquet"))
+    pairs = {f"g{i}": MovingAverageCrossover(s, s + 3) for i, s in enumerate((2, 3, 4))}
+    found, _ = prices._series_returns_signals_only(spark, str(tmp_path), pairs)
+    assert set(found.columns) == {"symbol", "ts", "price", "rn", "_blk", "crossings", "filled", "ret"}
+    assert {abs(i) for r in found.collect() for i in r.crossings} == {1, 2, 3}
+
+
 def test_long_windows_are_made_of_halves():
     sums = window_sums({50, 200, 333})
     assert {50, 200, 333} <= sums.keys()
